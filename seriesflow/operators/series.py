@@ -176,3 +176,13 @@ def series_stats(values: DataFrame, key_cols: Sequence[str] = BAR_KEYS) -> DataF
     return values.groupBy(*key_cols).agg(
         F.count(F.lit(1)).alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")
     )
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 of a wall-clock timestamp, time-zone free."""
+    whole = (
+        F.unix_date(F.to_date(ts)).cast("long") * 86400
+        + F.hour(ts) * 3600
+        + F.minute(ts) * 60
+    ) * 1_000_000
+    return whole + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seriesflow.functions import jsontext
 from seriesflow.operators import registry
 from seriesflow.session import scratch_path
+from seriesflow.sources.snapshots import SnapshotStore
 from seriesflow.sources.tables import read_table
 
 
@@ -53,57 +54,15 @@ def upsert_batch_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return g.where(F.col("requests") > 1)
 
 
-class RegistryStore:
-    """A registry kept as numbered, immutable snapshots under one folder.
+class RegistryStore(SnapshotStore):
+    """The registry kept as immutable snapshots (see ``SnapshotStore``).
 
-    ``<folder>/v=<n>/`` holds snapshot ``n``; a snapshot counts once Spark
-    has committed it (``_SUCCESS``). Upserting writes snapshot ``n + 1``
-    from the latest committed one and never touches the snapshot being
-    read, so a stopped run leaves the store as it was and a rerun applies
-    the same batches once. One writer at a time.
+    Upserting reads the latest committed snapshot and commits the result as
+    the next one, so a stopped run changes nothing and a rerun applies the
+    same batches exactly once on top of the same base.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.folder)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
-
-    def versions(self) -> list[int]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.folder)
-        if not fs.exists(root):
-            return []
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("v=") and name[2:].isdigit():
-                ok = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(ok):
-                    out.append(int(name[2:]))
-        return sorted(out)
-
-    def path(self, version: int) -> str:
-        return f"{self.folder}/v={version}"
-
-    def read(self, version: int | None = None) -> DataFrame:
-        vs = self.versions()
-        if not vs:
-            raise FileNotFoundError(f"no committed registry snapshot under {self.folder}")
-        v = vs[-1] if version is None else version
-        return self.spark.read.parquet(self.path(v))
-
-    def write(self, df: DataFrame) -> int:
-        vs = self.versions()
-        v = (vs[-1] + 1) if vs else 0
-        df.write.mode("errorifexists").parquet(self.path(v))
-        return v
-
     def upsert(self, upserts: DataFrame, rejected_folder: str | None = None) -> int:
-        """Apply upserts to the latest snapshot and commit the result as a new one."""
         base = self.read()
         new, rejected = registry.apply_upserts(base, upserts)
         if rejected_folder is not None:
@@ -122,7 +81,7 @@ def registry_upsert(spark: SparkSession, root: str, store_folder: str | None = N
     store = RegistryStore(spark, folder)
     if not store.versions():
         store.write(read_table(spark, root, "model_registry").select(*registry.REGISTRY_COLUMNS))
-    store.upsert(read_table(spark, root, "model_upserts"), rejected_folder=f"{folder}/rejected")
+    store.upsert(read_table(spark, root, "model_upserts"), rejected_folder=f"{folder}-rejected")
     return store.read().select("model_id", "framework", "bytes", "meta", "created_at")
 
 

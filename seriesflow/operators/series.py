@@ -109,7 +109,7 @@ def bar_values(bars: DataFrame) -> DataFrame:
 def positions(
     df: DataFrame,
     key_cols: Sequence[str],
-    order_col: str,
+    order_col: str | Sequence[str],
     bucket: Column,
     value_col: str | None = "value",
 ) -> DataFrame:
@@ -125,21 +125,24 @@ def positions(
     ``value_col``) come along from the same small table.
     """
     keys = list(key_cols)
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
+    last_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
     rows = df.withColumn("_bucket", bucket)
-    w_local = Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    w_local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     rows = rows.withColumn("_rn", F.row_number().over(w_local))
     aggs = [F.count(F.lit(1)).alias("_cnt")]
     if value_col is not None:
         rows = rows.withColumn("_lag", F.lag(value_col).over(w_local))
         aggs += [
-            F.max_by(F.col(value_col), F.col(order_col)).alias("_last"),
+            F.max_by(F.col(value_col), last_key).alias("_last"),
             F.min(value_col).alias("_min"),
             F.max(value_col).alias("_max"),
         ]
     counts = df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket").agg(*aggs)
-    w_series = Window.partitionBy(*keys).orderBy("_bucket")
+    # The per-bucket table is small; with no series keys it is ordered as a whole.
+    w_series = (Window.partitionBy(*keys) if keys else Window).orderBy("_bucket")
     w_before = w_series.rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys)
+    w_all = Window.partitionBy(*keys) if keys else Window.partitionBy()
     info = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w_before), F.lit(0)))
     info = info.withColumn("n_values", F.sum("_cnt").over(w_all))
     if value_col is not None:

@@ -77,25 +77,28 @@ def validate_upserts(upserts: DataFrame) -> DataFrame:
     return upserts.withColumn("reason", reason)
 
 
-def apply_upserts(registry: DataFrame, upserts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_upserts(
+    registry: DataFrame, upserts: DataFrame, framework: str | None = "onnx"
+) -> tuple[DataFrame, DataFrame]:
     """Apply upserts to a registry; returns ``(new_registry, rejected)``.
 
     ``model_id`` matches exactly as stored. Valid upserts apply in order of
     ``(batch_id, requested_at, upsert_id)``: the last per id replaces the
     whole record (framework ``onnx``, its bytes and meta, ``created_at`` its
-    request time, no name). Rejected upserts come back with ``upsert_id``
+    request time, no name); with ``framework=None`` the upsert's own
+    framework column is kept instead. Rejected upserts come back with ``upsert_id``
     and ``reason``. Applying the same upserts twice gives the same table.
     """
     checked = validate_upserts(upserts)
     rejected = checked.where(F.col("reason").isNotNull()).select("upsert_id", "batch_id", "model_id", "reason")
     valid = checked.where(F.col("reason").isNull())
     last = valid.groupBy("model_id").agg(
-        F.max(F.struct("batch_id", "requested_at", "upsert_id", "bytes", "meta")).alias("u")
+        F.max(F.struct("batch_id", "requested_at", "upsert_id", "bytes", "meta", "framework")).alias("u")
     )
     new_rows = last.select(
         "model_id",
         F.lit(None).cast("string").alias("name"),
-        F.lit("onnx").alias("framework"),
+        (F.lit(framework) if framework is not None else F.col("u.framework")).alias("framework"),
         F.col("u.bytes").alias("bytes"),
         F.col("u.meta").alias("meta"),
         F.col("u.requested_at").alias("created_at"),

@@ -39,14 +39,14 @@ def with_split(
 ) -> DataFrame:
     """Keep window label rows (``pos >= T``) and label them ``train`` or ``val``.
 
-    Adds ``k`` (window index from 0), ``n``, ``n_val``, ``n_tr`` and ``split``.
+    Adds ``widx`` (window index from 0), ``n``, ``n_val``, ``n_tr`` and ``split``.
     """
     n, n_val, n_tr = split_sizes_cols(F.col(n_values_col), time_step, val_fraction)
     out = series.where(F.col("pos") >= time_step)
-    out = out.withColumn("k", F.col("pos") - F.lit(time_step))
+    out = out.withColumn("widx", F.col("pos") - F.lit(time_step))
     out = out.withColumn("n", n).withColumn("n_val", n_val).withColumn("n_tr", n_tr)
     return out.withColumn(
-        "split", F.when(F.col("k") < F.col("n_tr"), F.lit("train")).otherwise(F.lit("val"))
+        "split", F.when(F.col("widx") < F.col("n_tr"), F.lit("train")).otherwise(F.lit("val"))
     )
 
 
@@ -100,7 +100,7 @@ def take_skip(series: DataFrame, k: int) -> DataFrame:
     )
 
 
-def minibatch_ids(train_windows: DataFrame, batch_size: int, rank_col: str = "k") -> DataFrame:
+def minibatch_ids(train_windows: DataFrame, batch_size: int, rank_col: str = "widx") -> DataFrame:
     """Consecutive train windows share ``batch_id = rank div batch_size``; the last batch may be short."""
     return train_windows.withColumn(
         "batch_id", F.floor(F.col(rank_col) / batch_size).cast("long")
@@ -113,7 +113,7 @@ def epoch_order(
     epochs: Sequence[int],
     seed: int,
     buffer: int = 10_000,
-    rank_col: str = "k",
+    rank_col: str = "widx",
 ) -> DataFrame:
     """A seeded, fresh order of each series' train windows for every epoch.
 

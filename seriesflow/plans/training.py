@@ -125,7 +125,7 @@ def trainer_class(spark: SparkSession, root: str) -> DataFrame:
 def _shuffled_batches(rows: DataFrame, order_cols, batch_size: int, seed: int, buffer: int = 10_000) -> DataFrame:
     """Global positions by ``order_cols``, a seeded shuffle within blocks of ``buffer``, then ``batch_id``."""
     pos = series.positions(rows, [], list(order_cols), F.floor(F.col(order_cols[0]) / 1024), value_col=None)
-    pos = pos.withColumn("k", F.col("pos")).withColumn("_one", F.lit(1))
+    pos = pos.withColumn("widx", F.col("pos"))
     shuffled = windows.epoch_order(pos.withColumn("_k", F.lit("all")), ["_k"], [0], seed, buffer)
     return pos.join(shuffled.select("pos", "order"), "pos").withColumn(
         "batch_id", F.floor(F.col("order") / batch_size)

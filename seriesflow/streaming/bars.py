@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from seriesflow.operators import series
 from seriesflow.plans.loading import invalid_reason
@@ -44,10 +45,28 @@ def clean_batch(batch: DataFrame, period: str = "month", buckets: int = 16) -> D
     )
 
 
+TABLE_SCHEMA = T.StructType(
+    [ASSET_RETURNS[c] for c in TABLE_COLUMNS if c != "bin_size"]
+    + [
+        T.StructField("bin_size", T.StringType()),
+        T.StructField("period", T.DateType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     sc = spark.sparkContext
-    p = sc._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(sc._jsc.hadoopConfiguration()).exists(p)
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
+    return fs.exists(p) and any(
+        st.getPath().getName().startswith("bin_size=") for st in fs.listStatus(p)
+    )
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """The bar table with partition columns typed as declared (never inferred: ``1d`` is no number)."""
+    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
 
 
 def upsert_batch(batch: DataFrame, table_path: str, period: str = "month", buckets: int = 16) -> None:
@@ -57,8 +76,8 @@ def upsert_batch(batch: DataFrame, table_path: str, period: str = "month", bucke
     new = clean_batch(batch, period, buckets)
     if _table_exists(spark, table_path):
         touched = new.select(*PARTITION_COLUMNS).distinct()
-        old = spark.read.parquet(table_path).join(touched, PARTITION_COLUMNS, "left_semi")
-        both = old.select(*TABLE_COLUMNS, *PARTITION_COLUMNS).unionByName(new)
+        old = _read(spark, table_path).join(touched, PARTITION_COLUMNS, "left_semi")
+        both = old.select(*TABLE_COLUMNS, "period", "bucket").unionByName(new)
         merged = series.latest_per_key(
             both,
             [*series.BAR_KEYS, "bin_ts"],
@@ -102,7 +121,7 @@ def start_bar_upserts(
 
 
 def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.option("basePath", table_path).parquet(table_path).select(*TABLE_COLUMNS)
+    return _read(spark, table_path).select(*TABLE_COLUMNS)
 
 
 def returns_stream_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -127,7 +127,12 @@ def positions(
     keys = list(key_cols)
     order = [order_col] if isinstance(order_col, str) else list(order_col)
     last_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    rows = df.withColumn("_bucket", bucket)
+    # Both branches below start from the same bucketed rows (null buckets
+    # dropped up front), so Spark computes them once and reuses the exchange.
+    based = df.withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull())
+    for k in keys:
+        based = based.where(F.col(k).isNotNull())
+    rows = based
     w_local = Window.partitionBy(*keys, "_bucket").orderBy(*order)
     rows = rows.withColumn("_rn", F.row_number().over(w_local))
     aggs = [F.count(F.lit(1)).alias("_cnt")]
@@ -138,7 +143,7 @@ def positions(
             F.min(value_col).alias("_min"),
             F.max(value_col).alias("_max"),
         ]
-    counts = df.withColumn("_bucket", bucket).groupBy(*keys, "_bucket").agg(*aggs)
+    counts = based.groupBy(*keys, "_bucket").agg(*aggs)
     # The per-bucket table is small; with no series keys it is ordered as a whole.
     w_series = (Window.partitionBy(*keys) if keys else Window).orderBy("_bucket")
     w_before = w_series.rowsBetween(Window.unboundedPreceding, -1)

@@ -100,3 +100,35 @@ UPSERT_BATCH_CONFLICTS_SQL = """
 SELECT batch_id, lower(trim(model_id)) AS norm_id, count(*) AS requests, count(DISTINCT model_id) AS spellings
 FROM model_upserts GROUP BY ALL HAVING count(*) > 1
 """
+
+# Strict JSON in DuckDB: valid text, no bare NaN or Infinity, no repeated key
+# at the top level (the stored metadata has no nested objects to check).
+_STRICT_META = """
+  CASE WHEN json_valid(meta) AND NOT regexp_matches(meta, '(^|[^"A-Za-z0-9_])-?(NaN|Infinity)([^"A-Za-z0-9_]|$)')
+       THEN json_type(meta) <> 'OBJECT' OR len(json_keys(meta)) = len(list_distinct(json_keys(meta)))
+       ELSE false END
+"""
+
+PARSE_METADATA_SQL = """
+WITH v AS (SELECT model_id, meta, """ + _STRICT_META + """ AS valid FROM model_registry),
+o AS (SELECT *, valid AND json_type(meta) = 'OBJECT' AS obj FROM v)
+SELECT model_id, valid,
+  CASE WHEN obj AND json_type(meta, '$.asset') = 'VARCHAR' THEN meta->>'$.asset' END AS asset,
+  CASE WHEN obj AND json_type(meta, '$.bin_size') = 'VARCHAR' THEN meta->>'$.bin_size' END AS bin_size,
+  CASE WHEN obj AND json_type(meta, '$.time_step') IN ('UBIGINT', 'BIGINT') THEN CAST(meta->>'$.time_step' AS BIGINT) END AS time_step,
+  CASE WHEN obj AND json_type(meta, '$.lo') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(meta->>'$.lo' AS DOUBLE) END AS lo,
+  CASE WHEN obj AND json_type(meta, '$.hi') IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST(meta->>'$.hi' AS DOUBLE) END AS hi
+FROM o
+"""
+
+REGISTRY_LATEST_PER_SERIES_SQL = """
+WITH v AS (SELECT *, """ + _STRICT_META + """ AS valid FROM model_registry),
+c AS (
+  SELECT meta->>'$.asset' AS asset, meta->>'$.bin_size' AS bin_size, model_id, created_at FROM v
+  WHERE valid AND json_type(meta) = 'OBJECT'
+    AND json_type(meta, '$.asset') = 'VARCHAR' AND json_type(meta, '$.bin_size') = 'VARCHAR'
+)
+SELECT asset, bin_size, arg_max(model_id, (created_at, model_id)) AS model_id,
+       max(created_at) AS created_at, count(*) AS models
+FROM c GROUP BY asset, bin_size
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesflow.operators import features, metrics, series, windows
-from seriesflow.plans.preparation import KEYS, TIME_STEP, VAL_FRACTION, bars, positioned
+from seriesflow.plans.preparation import BAR_SERIES_SQL, KEYS, TIME_STEP, VAL_FRACTION, bars, positioned
 from seriesflow.session import scratch_path
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.tfrecord import datasource, payloads
@@ -257,3 +257,9 @@ RETURNS_EXPORT_RECORDS_SQL = "SELECT CAST(ret AS FLOAT) AS ret FROM asset_return
 RECORDS_GZIP_ROUNDTRIP_SQL = """
 SELECT rec_id, asset, CAST(close AS FLOAT) AS close FROM asset_returns WHERE bin_size = '1h'
 """
+
+ENCODE_LIST_SQL = "WITH" + BAR_SERIES_SQL + """
+SELECT asset, bin_size, list(CAST(value AS FLOAT) ORDER BY pos) AS last5
+FROM ser WHERE n_values >= 5 AND pos >= n_values - 5
+GROUP BY asset, bin_size
+"""

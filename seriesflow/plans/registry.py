@@ -132,3 +132,18 @@ SELECT asset, bin_size, arg_max(model_id, (created_at, model_id)) AS model_id,
        max(created_at) AS created_at, count(*) AS models
 FROM c GROUP BY asset, bin_size
 """
+
+REGISTRY_UPSERT_SQL = """
+WITH u AS (
+  SELECT * FROM model_upserts
+  WHERE bytes IS NOT NULL AND meta IS NOT NULL AND """ + _STRICT_META + """
+),
+last AS (
+  SELECT * FROM u
+  QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY batch_id DESC, requested_at DESC, upsert_id DESC) = 1
+)
+SELECT model_id, 'onnx' AS framework, bytes, meta, requested_at AS created_at FROM last
+UNION ALL
+SELECT model_id, framework, bytes, meta, created_at FROM model_registry
+WHERE model_id NOT IN (SELECT model_id FROM last)
+"""

@@ -115,6 +115,40 @@ def minibatch(
     )
 
 
+def series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Coverage of every series: first and last bar, bars present, bars expected and the longest gap.
+
+    ``expected`` counts the bins from the first to the last bar at the
+    series' bin size; ``missing = expected - bars``; ``max_gap`` is the
+    largest number of empty bins between two consecutive bars. Consecutive
+    bars are paired within position buckets, as everywhere else, so a long
+    series is never gathered in one task.
+    """
+    vals = series.bar_values(bars(spark, root)).withColumn("t", series.epoch_seconds(F.col("bin_ts")))
+    pos = series.positions(
+        vals, KEYS, "bin_ts", series.bar_bucket(F.col("bin_ts"), F.col("bin_size")), value_col="t"
+    )
+    secs = series.bin_seconds(F.col("bin_size"))
+    g = pos.groupBy(*KEYS).agg(
+        F.min("bin_ts").alias("first_ts"),
+        F.max("bin_ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("bars"),
+        F.max("lo").alias("_lo"),
+        F.max("hi").alias("_hi"),
+        F.max((F.col("t") - F.col("prev")) / secs - 1).alias("_gap"),
+    )
+    expected = (F.floor((F.col("_hi") - F.col("_lo")) / secs) + 1).cast("long")
+    return g.select(
+        *KEYS,
+        "first_ts",
+        "last_ts",
+        "bars",
+        expected.alias("expected"),
+        (expected - F.col("bars")).alias("missing"),
+        F.coalesce(F.col("_gap"), F.lit(0.0)).cast("long").alias("max_gap"),
+    )
+
+
 def epoch_shuffle(
     spark: SparkSession,
     root: str,
@@ -226,6 +260,19 @@ SELECT asset, bin_size, CAST(k // 64 AS BIGINT) AS batch_id, count(*) AS n,
 FROM win WHERE split = 'train' GROUP BY ALL
 """
 
+SERIES_GAPS_SQL = "WITH" + BAR_SERIES_SQL + """,
+g AS (
+  SELECT *, CASE bin_size WHEN '1d' THEN 86400 WHEN '1h' THEN 3600 WHEN '5m' THEN 300 WHEN '1s' THEN 1 END AS secs,
+         epoch(bin_ts) - epoch(lag(bin_ts) OVER (PARTITION BY asset, bin_size ORDER BY bin_ts)) AS dt
+  FROM ser
+)
+SELECT asset, bin_size, min(bin_ts) AS first_ts, max(bin_ts) AS last_ts, count(*) AS bars,
+       CAST(floor((epoch(max(bin_ts)) - epoch(min(bin_ts))) / max(secs)) + 1 AS BIGINT) AS expected,
+       CAST(floor((epoch(max(bin_ts)) - epoch(min(bin_ts))) / max(secs)) + 1 AS BIGINT) - count(*) AS missing,
+       CAST(coalesce(max(dt / secs - 1), 0) AS BIGINT) AS max_gap
+FROM g GROUP BY asset, bin_size
+"""
+
 EPOCH_SHUFFLE_SQL = "WITH" + BAR_SERIES_SQL + """,
 ep AS (SELECT * FROM win, (SELECT CAST(range AS INTEGER) AS epoch FROM range(3)) e WHERE split = 'train')
 SELECT asset, bin_size, epoch, pos,

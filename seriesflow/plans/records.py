@@ -145,6 +145,23 @@ def roundtrip(df: DataFrame, schema: T.StructType | str, name: str, **options) -
     return read_records(df.sparkSession, folder, schema, **options)
 
 
+def export_features(
+    bars_df: DataFrame,
+    columns,
+    bin_size: str,
+    folder: str,
+    where=None,
+    compress: bool = True,
+) -> str:
+    """Select feature columns of the bars at one bin size and write them as record files.
+
+    The filters run before the projection (so they may use dropped columns)
+    and reach the Parquet scan; the write is committed as a whole.
+    """
+    rows = features.query_features(bars_df, list(columns), bin_size, where)
+    return write_records(rows, folder, compression="gzip" if compress else "none")
+
+
 def encode_float(spark: SparkSession, root: str) -> DataFrame:
     """Daily bars' rec_id, high and low through records: high and low come back as float32."""
     src = features.select_columns(bars(spark, root), ["rec_id", "high", "low"], {"bin_size": "1d"})

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,11 +83,6 @@ def registry_upsert(spark: SparkSession, root: str, store_folder: str | None = N
     return store.read().select("model_id", "framework", "bytes", "meta", "created_at")
 
 
-def stamp(now: dt.datetime | None = None) -> str:
-    t = now or dt.datetime.now(dt.timezone.utc)
-    return t.strftime("%Y%m%d_%H%M%S")
-
-
 # Reference SQL (DuckDB dialect) for the jobs above.
 REGISTRY_SEARCH_SQL = """
 SELECT t.term_id, r.model_id, coalesce(r.name, r.model_id) AS display_name

@@ -187,11 +187,8 @@ def export_then_train(
     The export is one committed write; if it fails the error stops the job
     before any training. Training reads only what the commit published.
     """
-    from seriesflow.operators import features
-
     out = folder or scratch_path(spark, "export")
-    daily = features.query_features(bars(spark, root), ["rec_id", "close", "volume", "ret"], "1d")
-    record_jobs.write_records(daily, out, compression="gzip")
+    record_jobs.export_features(bars(spark, root), ["rec_id", "close", "volume", "ret"], "1d", out)
     back = record_jobs.read_records(
         spark, out, "rec_id bigint, close float, volume bigint, ret float", compression="gzip", allow_null="true"
     )

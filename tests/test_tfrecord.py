@@ -8,7 +8,6 @@ import struct
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesflow.plans import records as record_jobs

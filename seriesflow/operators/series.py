@@ -194,3 +194,8 @@ def epoch_micros(ts: Column) -> Column:
         + F.minute(ts) * 60
     ) * 1_000_000
     return whole + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+
+
+def wall_clock(t) -> Column:
+    """A ``timestamp_ntz`` literal of a naive or UTC datetime, independent of the session time zone."""
+    return F.lit(t.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

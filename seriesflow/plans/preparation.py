@@ -55,7 +55,7 @@ def minmax_inverse_job(spark: SparkSession, root: str) -> DataFrame:
 def apply_train_scaler(spark: SparkSession, root: str, test_start: dt.datetime = TEST_START) -> DataFrame:
     """Scale each series' test rows (from ``test_start`` on) with its train rows' bounds."""
     s = positioned(spark, root)
-    is_train = F.col("bin_ts") < F.lit(test_start).cast("timestamp_ntz")
+    is_train = F.col("bin_ts") < series.wall_clock(test_start)
     state = scaling.minmax_fit(s.where(is_train), KEYS)
     test = s.where(~is_train).select(*KEYS, "pos", "value")
     return scaling.apply_scaler(test, state, KEYS).select(*KEYS, "pos", "z")

@@ -10,6 +10,7 @@ original units (``metric_mse`` and ``metric_batch_r2`` work in scaled units).
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,7 +122,7 @@ def metrics_report(
     vals = series.bar_values(bars(spark, root))
     vals = vals.withColumn(
         "part",
-        F.when(F.col("bin_ts") < F.lit(test_start).cast("timestamp_ntz"), F.lit("fit")).otherwise(
+        F.when(F.col("bin_ts") < series.wall_clock(test_start), F.lit("fit")).otherwise(
             F.lit("test")
         ),
     )
@@ -169,7 +170,10 @@ def long_series_windows(
     position, which hash-partitions the series across all tasks.
     """
     raw = bars(spark, root)
-    raw = raw.where(
+    # Stored bin sizes differ from the wanted one only in case, so the
+    # spellings can be listed exactly; that IN filter reaches the Parquet scan.
+    spellings = sorted({"".join(p) for p in itertools.product(*[(c.lower(), c.upper()) for c in bin_size])})
+    raw = raw.where(F.col("bin_size").isin(spellings)).where(
         (F.upper(F.trim(F.col("asset"))) == asset) & (F.lower(F.col("bin_size")) == bin_size)
     )
     s = series.bar_series(raw).select("pos", "value")

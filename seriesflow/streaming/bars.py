@@ -40,7 +40,9 @@ def clean_batch(batch: DataFrame, period: str = "month", buckets: int = 16) -> D
     latest = latest.withColumn("ret", F.when(~F.isnan("ret"), F.col("ret")))
     return latest.select(
         *TABLE_COLUMNS,
-        F.to_date(F.date_trunc(period, "bin_ts")).alias("period"),
+        (
+            F.to_date("bin_ts") if period == "day" else F.trunc(F.to_date("bin_ts"), period)
+        ).alias("period"),
         F.pmod(F.xxhash64("asset"), F.lit(buckets)).cast("int").alias("bucket"),
     )
 

@@ -16,6 +16,7 @@ UPS = "upsert_id long, batch_id long, model_id string, framework string, bytes b
 
 
 def start_registry(spark):
+    # made-up registry rows and upsert requests for the test
     return spark.createDataFrame(
         [
             ("lstm_a", None, "onnx", b"a0", '{"v": 1, "old": true}', T0),

@@ -54,8 +54,12 @@ def check_result(result: Any) -> dict:
     return result
 
 
-def call_trainer(trainer, ds=None, val_ds=None, test_ds=None, **kwargs):
-    """Run a trainer function with the splits, or build a trainer class and call ``train()``."""
+def call_trainer(trainer, ds=None, val_ds=None, test_ds=None, /, **kwargs):
+    """Run a trainer function with the splits, or build a trainer class and call ``train()``.
+
+    The splits are positional only, so a keyword argument named like a split
+    reaches the trainer and replaces that split.
+    """
     if inspect.isclass(trainer) or not callable(trainer):
         obj = trainer(**kwargs)
         return obj.train()

@@ -94,15 +94,32 @@ def valid_close(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def bar_values(bars: DataFrame) -> DataFrame:
+def bar_values(bars: DataFrame, bucketed: bool = False) -> DataFrame:
     """Series values of raw bars: ``(asset, bin_size, bin_ts, value)``.
 
     Keys normalised, latest revision per bar, then bars whose close is null
     or NaN dropped. Zero closes are kept as values.
+
+    With ``bucketed``, rows are hash-partitioned by series and position
+    bucket (``_bucket``, kept in the output) before the revisions are
+    collapsed. That one shuffle then serves the deduplication, the local
+    numbering and the per-bucket totals of :func:`positions`, instead of
+    one shuffle by bar and another by bucket; every bucket holds a bounded
+    number of bars, so a hot series still spreads over many tasks.
     """
-    latest = latest_bars(bars, ["close"])
+    if not bucketed:
+        latest = latest_bars(bars, ["close"])
+        return latest.where(valid_close(F.col("close"))).select(
+            *BAR_KEYS, "bin_ts", F.col("close").alias("value")
+        )
+    norm = normalize_bar_keys(bars)
+    norm = norm.withColumn("_bucket", bar_bucket(F.col("bin_ts"), F.col("bin_size")))
+    norm = norm.where(F.col("_bucket").isNotNull()).repartition(*BAR_KEYS, "_bucket")
+    latest = latest_per_key(
+        norm, [*BAR_KEYS, "_bucket", "bin_ts"], ["ingested_at", "rec_id"], ["close"]
+    )
     return latest.where(valid_close(F.col("close"))).select(
-        *BAR_KEYS, "bin_ts", F.col("close").alias("value")
+        *BAR_KEYS, "bin_ts", "_bucket", F.col("close").alias("value")
     )
 
 
@@ -110,12 +127,14 @@ def positions(
     df: DataFrame,
     key_cols: Sequence[str],
     order_col: str | Sequence[str],
-    bucket: Column,
+    bucket: Column | str,
     value_col: str | None = "value",
 ) -> DataFrame:
     """Add ``pos``: the row number (from 0) of each row within its series.
 
-    ``bucket`` must never decrease as ``order_col`` grows within a series.
+    ``bucket`` must never decrease as ``order_col`` grows within a series;
+    it is an expression, or the name of a column ``df`` already has (as
+    after ``bar_values(..., bucketed=True)``, whose partitioning is reused).
     Each bucket is numbered on its own (one window per bucket, so a long
     series is spread over many tasks); a running sum over the per-bucket
     counts supplies each bucket's offset. When ``value_col`` is given, the
@@ -129,7 +148,11 @@ def positions(
     last_key = F.struct(*order) if len(order) > 1 else F.col(order[0])
     # Both branches below start from the same bucketed rows (null buckets
     # dropped up front), so Spark computes them once and reuses the exchange.
-    based = df.withColumn("_bucket", bucket).where(F.col("_bucket").isNotNull())
+    if isinstance(bucket, str):
+        based = df if bucket == "_bucket" else df.withColumnRenamed(bucket, "_bucket")
+    else:
+        based = df.withColumn("_bucket", bucket)
+    based = based.where(F.col("_bucket").isNotNull())
     for k in keys:
         based = based.where(F.col(k).isNotNull())
     rows = based
@@ -173,10 +196,8 @@ def bar_series(bars: DataFrame) -> DataFrame:
 
     Columns: asset, bin_size, bin_ts, pos, value, prev, n_values, lo, hi.
     """
-    vals = bar_values(bars)
-    return positions(
-        vals, BAR_KEYS, "bin_ts", bar_bucket(F.col("bin_ts"), F.col("bin_size"))
-    )
+    vals = bar_values(bars, bucketed=True)
+    return positions(vals, BAR_KEYS, "bin_ts", "_bucket")
 
 
 def series_stats(values: DataFrame, key_cols: Sequence[str] = BAR_KEYS) -> DataFrame:

@@ -124,10 +124,9 @@ def series_gaps(spark: SparkSession, root: str) -> DataFrame:
     bars are paired within position buckets, as everywhere else, so a long
     series is never gathered in one task.
     """
-    vals = series.bar_values(bars(spark, root)).withColumn("t", series.epoch_seconds(F.col("bin_ts")))
-    pos = series.positions(
-        vals, KEYS, "bin_ts", series.bar_bucket(F.col("bin_ts"), F.col("bin_size")), value_col="t"
-    )
+    vals = series.bar_values(bars(spark, root), bucketed=True)
+    vals = vals.withColumn("t", series.epoch_seconds(F.col("bin_ts")))
+    pos = series.positions(vals, KEYS, "bin_ts", "_bucket", value_col="t")
     secs = series.bin_seconds(F.col("bin_size"))
     g = pos.groupBy(*KEYS).agg(
         F.min("bin_ts").alias("first_ts"),

@@ -119,16 +119,14 @@ def metrics_report(
     train input's range for every split; series without train input are not
     scored.
     """
-    vals = series.bar_values(bars(spark, root))
+    vals = series.bar_values(bars(spark, root), bucketed=True)
     vals = vals.withColumn(
         "part",
         F.when(F.col("bin_ts") < series.wall_clock(test_start), F.lit("fit")).otherwise(
             F.lit("test")
         ),
     )
-    pos = series.positions(
-        vals, [*KEYS, "part"], "bin_ts", series.bar_bucket(F.col("bin_ts"), F.col("bin_size"))
-    )
+    pos = series.positions(vals, [*KEYS, "part"], "bin_ts", "_bucket")
     fit = windows.with_split(pos.where(F.col("part") == "fit"), time_step, val_fraction)
     fit = fit.select(*KEYS, "split", "value", "prev")
     test = (

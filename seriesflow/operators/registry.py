@@ -129,3 +129,44 @@ def latest_per_series(registry: DataFrame) -> DataFrame:
         "asset", "bin_size", F.col("best.model_id").alias("model_id"),
         F.col("best.created_at").alias("created_at"), "models",
     )
+
+
+#: Columns whose change makes a record count as replaced.
+RECORD_COLUMNS = ["name", "framework", "bytes", "meta", "created_at"]
+
+
+def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What changed between two registry snapshots, one row per ``model_id`` in either.
+
+    ``change`` is ``inserted`` (only in ``new``), ``removed`` (only in
+    ``old``), ``replaced`` (any record column differs, nulls compared as
+    values) or ``unchanged``. Model bytes are compared by their SHA-256
+    digest, so the join shuffles 32 bytes per model instead of the model.
+    Columns a snapshot lacks (``name`` after an upsert) are compared as null.
+    """
+
+    def side(df: DataFrame, tag: str) -> DataFrame:
+        cols = [F.col("model_id")]
+        for c in RECORD_COLUMNS:
+            v = F.col(c) if c in df.columns else F.lit(None)
+            if c == "bytes":
+                v = F.sha2(v.cast("binary"), 256)
+            cols.append(v.cast("string").alias(f"{tag}_{c}") if c != "created_at" else v.alias(f"{tag}_{c}"))
+        return df.select(*cols, F.lit(True).alias(f"{tag}_present"))
+
+    j = side(old, "o").join(side(new, "n"), "model_id", "full_outer")
+    same = F.lit(True)
+    for c in RECORD_COLUMNS:
+        same = same & F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}"))
+    change = (
+        F.when(F.col("o_present").isNull(), F.lit("inserted"))
+        .when(F.col("n_present").isNull(), F.lit("removed"))
+        .when(same, F.lit("unchanged"))
+        .otherwise(F.lit("replaced"))
+    )
+    return j.select(
+        "model_id",
+        change.alias("change"),
+        F.col("o_created_at").alias("old_created_at"),
+        F.col("n_created_at").alias("new_created_at"),
+    )

@@ -83,6 +83,22 @@ def registry_upsert(spark: SparkSession, root: str, store_folder: str | None = N
     return store.read().select("model_id", "framework", "bytes", "meta", "created_at")
 
 
+def registry_snapshot_diff(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
+    """Apply every upsert batch, then report per model id whether it was inserted, replaced or left unchanged.
+
+    The stored registry becomes snapshot 0 and the upserts snapshot 1 of a
+    store in the shared checkpoint folder; the two committed snapshots are
+    compared record by record (``operators.registry.snapshot_diff``).
+    """
+    folder = store_folder or scratch_path(spark, "registry")
+    store = RegistryStore(spark, folder)
+    if not store.versions():
+        store.write(read_table(spark, root, "model_registry").select(*registry.REGISTRY_COLUMNS))
+    base = store.latest()
+    store.upsert(read_table(spark, root, "model_upserts"), rejected_folder=f"{folder}-rejected")
+    return registry.snapshot_diff(store.read(base), store.read())
+
+
 # Reference SQL (DuckDB dialect) for the jobs above.
 REGISTRY_SEARCH_SQL = """
 SELECT t.term_id, r.model_id, coalesce(r.name, r.model_id) AS display_name
@@ -140,3 +156,29 @@ UNION ALL
 SELECT model_id, framework, bytes, meta, created_at FROM model_registry
 WHERE model_id NOT IN (SELECT model_id FROM last)
 """
+
+REGISTRY_SNAPSHOT_DIFF_SQL = """
+WITH u AS (
+  SELECT * FROM model_upserts
+  WHERE bytes IS NOT NULL AND meta IS NOT NULL AND """ + _STRICT_META + """
+),
+last AS (
+  SELECT * FROM u
+  QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY batch_id DESC, requested_at DESC, upsert_id DESC) = 1
+),
+new AS (
+  SELECT model_id, NULL::VARCHAR AS name, 'onnx' AS framework, bytes, meta, requested_at AS created_at FROM last
+  UNION ALL
+  SELECT model_id, name, framework, bytes, meta, created_at FROM model_registry
+  WHERE model_id NOT IN (SELECT model_id FROM last)
+)
+SELECT coalesce(o.model_id, n.model_id) AS model_id,
+  CASE WHEN o.model_id IS NULL THEN 'inserted'
+       WHEN n.model_id IS NULL THEN 'removed'
+       WHEN o.name IS NOT DISTINCT FROM n.name AND o.framework IS NOT DISTINCT FROM n.framework
+        AND o.bytes IS NOT DISTINCT FROM n.bytes AND o.meta IS NOT DISTINCT FROM n.meta
+        AND o.created_at IS NOT DISTINCT FROM n.created_at THEN 'unchanged'
+       ELSE 'replaced' END AS change,
+  o.created_at AS old_created_at, n.created_at AS new_created_at
+FROM model_registry o FULL OUTER JOIN new n ON o.model_id = n.model_id
+"""

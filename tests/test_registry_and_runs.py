@@ -132,3 +132,26 @@ def test_metrics_validation_and_leaderboard(spark):
     board = {r.asset: r for r in runs.leaderboard(df).collect()}
     assert board["A"].result_id == 2 and board["A"].runs == 3 and board["A"].val_r2 == 0.5
     assert "B" not in board
+
+
+def test_snapshot_diff_classifies_every_model(spark):
+    t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    schema = "model_id string, name string, framework string, bytes binary, meta string, created_at timestamp"
+    old = spark.createDataFrame(
+        [
+            ("same", None, "onnx", b"\x01", "{}", t0),
+            ("bytes", "b", "onnx", b"\x01", "{}", t0),
+            ("gone", "g", "onnx", b"\x02", None, t0),
+        ],
+        schema,
+    )
+    new = spark.createDataFrame(
+        [
+            ("same", None, "onnx", b"\x01", "{}", t0),
+            ("bytes", "b", "onnx", b"\x03", "{}", t0),
+            ("fresh", None, "onnx", b"\x04", "{}", t1),
+        ],
+        schema,
+    )
+    got = {r.model_id: r.change for r in registry.snapshot_diff(old, new).collect()}
+    assert got == {"same": "unchanged", "bytes": "replaced", "gone": "removed", "fresh": "inserted"}

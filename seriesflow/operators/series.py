@@ -94,35 +94,44 @@ def valid_close(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
 
 
-def bar_values(bars: DataFrame, bucketed: bool = False) -> DataFrame:
+def bar_values(bars: DataFrame) -> DataFrame:
     """Series values of raw bars: ``(asset, bin_size, bin_ts, value)``.
 
     Keys normalised, latest revision per bar, then bars whose close is null
     or NaN dropped. Zero closes are kept as values.
-
-    With ``bucketed``, rows are hash-partitioned by series and position
-    bucket (``_bucket``, kept in the output) before the revisions are
-    collapsed. That one shuffle then serves the deduplication, the local
-    numbering and the per-bucket totals of :func:`positions`, instead of
-    one shuffle by bar and another by bucket; every bucket holds a bounded
-    number of bars, so a hot series still spreads over many tasks.
     """
-    if not bucketed:
-        latest = latest_bars(bars, ["close"])
-        return latest.where(valid_close(F.col("close"))).select(
-            *BAR_KEYS, "bin_ts", F.col("close").alias("value")
-        )
-    norm = normalize_bar_keys(bars)
-    norm = norm.withColumn("_bucket", bar_bucket(F.col("bin_ts"), F.col("bin_size")))
-    norm = norm.where(F.col("_bucket").isNotNull()).repartition(*BAR_KEYS, "_bucket")
-    latest = latest_per_key(
-        norm, [*BAR_KEYS, "_bucket", "bin_ts"], ["ingested_at", "rec_id"], ["close"]
-    )
+    latest = latest_bars(bars, ["close"])
     return latest.where(valid_close(F.col("close"))).select(
-        *BAR_KEYS, "bin_ts", "_bucket", F.col("close").alias("value")
+        *BAR_KEYS, "bin_ts", F.col("close").alias("value")
     )
 
 
+def bucket_offsets(counts: DataFrame, keys: Sequence[str], with_values: bool = True) -> DataFrame:
+    """Per-bucket offsets from a small table of bucket totals.
+
+    ``counts`` has the series ``keys``, ``_bucket`` and ``_cnt`` (and, with
+    ``with_values``, ``_min``, ``_max`` and ``_last``, the bucket's last
+    value). Adds ``_off`` (values in earlier buckets of the series),
+    ``n_values`` and, with values, ``_prev_last`` (the previous bucket's last
+    value), ``lo`` and ``hi`` (series minimum and maximum). The table has one
+    row per bucket, so its windows over whole series stay small.
+    """
+    keys = list(keys)
+    # With no series keys the bucket table is ordered as a whole.
+    w_series = (Window.partitionBy(*keys) if keys else Window).orderBy("_bucket")
+    w_before = w_series.rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    info = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w_before), F.lit(0)))
+    info = info.withColumn("n_values", F.sum("_cnt").over(w_all))
+    if with_values:
+        info = (
+            info.withColumn("_prev_last", F.lag("_last").over(w_series))
+            .withColumn("lo", F.min("_min").over(w_all))
+            .withColumn("hi", F.max("_max").over(w_all))
+        )
+    return info
+
+
 def positions(
     df: DataFrame,
     key_cols: Sequence[str],
@@ -133,8 +142,7 @@ def positions(
     """Add ``pos``: the row number (from 0) of each row within its series.
 
     ``bucket`` must never decrease as ``order_col`` grows within a series;
-    it is an expression, or the name of a column ``df`` already has (as
-    after ``bar_values(..., bucketed=True)``, whose partitioning is reused).
+    it is an expression, or the name of a column ``df`` already has.
     Each bucket is numbered on its own (one window per bucket, so a long
     series is spread over many tasks); a running sum over the per-bucket
     counts supplies each bucket's offset. When ``value_col`` is given, the
@@ -167,18 +175,7 @@ def positions(
             F.max(value_col).alias("_max"),
         ]
     counts = based.groupBy(*keys, "_bucket").agg(*aggs)
-    # The per-bucket table is small; with no series keys it is ordered as a whole.
-    w_series = (Window.partitionBy(*keys) if keys else Window).orderBy("_bucket")
-    w_before = w_series.rowsBetween(Window.unboundedPreceding, -1)
-    w_all = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    info = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w_before), F.lit(0)))
-    info = info.withColumn("n_values", F.sum("_cnt").over(w_all))
-    if value_col is not None:
-        info = (
-            info.withColumn("_prev_last", F.lag("_last").over(w_series))
-            .withColumn("lo", F.min("_min").over(w_all))
-            .withColumn("hi", F.max("_max").over(w_all))
-        )
+    info = bucket_offsets(counts, keys, with_values=value_col is not None)
     info_cols = [*keys, "_bucket", "_off", "n_values"]
     if value_col is not None:
         info_cols += ["_prev_last", "lo", "hi"]
@@ -192,12 +189,67 @@ def positions(
 
 
 def bar_series(bars: DataFrame) -> DataFrame:
-    """Positioned bar series from raw deliveries.
+    """Positioned bar series from raw deliveries, with one full shuffle.
 
     Columns: asset, bin_size, bin_ts, pos, value, prev, n_values, lo, hi.
+
+    Bars are grouped by series and position bucket (``BUCKET_BARS`` bins)
+    into a set of ``(bin_ts, ingested_at, rec_id, close)``. The set's partial
+    aggregation collapses exact copies in every map task before the shuffle,
+    so a bar delivered any number of times costs one row per map task, and a
+    bucket holds a bounded number of bars however long its series is. Each
+    bucket's sorted array then yields the latest revision of every bar
+    (greatest ``ingested_at``, ties to the larger ``rec_id``), bars with a
+    null or NaN close are dropped, and array positions number the bars
+    within the bucket. Only the small per-bucket table is shuffled again,
+    for the running offsets.
     """
-    vals = bar_values(bars, bucketed=True)
-    return positions(vals, BAR_KEYS, "bin_ts", "_bucket")
+    norm = normalize_bar_keys(bars)
+    norm = norm.withColumn("_bucket", bar_bucket(F.col("bin_ts"), F.col("bin_size"))).where(
+        F.col("_bucket").isNotNull() & F.col("asset").isNotNull() & F.col("bin_size").isNotNull()
+    )
+    rec = F.struct("bin_ts", "ingested_at", "rec_id", "close")
+    g = norm.groupBy(*BAR_KEYS, "_bucket").agg(F.sort_array(F.collect_set(rec)).alias("_all"))
+    # Sorted ascending, a bar's latest revision is its last entry.
+    n_all = F.size("_all")
+    latest = F.filter(
+        "_all",
+        lambda x, i: (i == n_all - 1) | (F.element_at("_all", i + 2)["bin_ts"] != x["bin_ts"]),
+    )
+    kept = F.filter(latest, lambda x: x["close"].isNotNull() & ~F.isnan(x["close"]))
+    b = g.select(
+        *BAR_KEYS,
+        "_bucket",
+        F.transform(kept, lambda x: F.struct(x["bin_ts"].alias("bin_ts"), x["close"].alias("value"))).alias("_v"),
+    ).where(F.size("_v") > 0)
+    vals = F.transform("_v", lambda x: x["value"])
+    counts = b.select(
+        *BAR_KEYS,
+        "_bucket",
+        F.size("_v").cast("long").alias("_cnt"),
+        F.array_min(vals).alias("_min"),
+        F.array_max(vals).alias("_max"),
+        F.element_at("_v", -1)["value"].alias("_last"),
+    )
+    info = bucket_offsets(counts, BAR_KEYS).select(
+        *BAR_KEYS, "_bucket", "_off", "n_values", "_prev_last", "lo", "hi"
+    )
+    out = b.join(info, [*BAR_KEYS, "_bucket"]).select(
+        *BAR_KEYS, "_v", "_off", "n_values", "_prev_last", "lo", "hi", F.posexplode("_v").alias("_i", "_e")
+    )
+    prev = F.when(F.col("_i") == 0, F.col("_prev_last")).otherwise(
+        F.element_at("_v", F.col("_i"))["value"]
+    )
+    return out.select(
+        *BAR_KEYS,
+        F.col("_e")["bin_ts"].alias("bin_ts"),
+        (F.col("_off") + F.col("_i")).cast("long").alias("pos"),
+        F.col("_e")["value"].alias("value"),
+        prev.alias("prev"),
+        "n_values",
+        "lo",
+        "hi",
+    )
 
 
 def series_stats(values: DataFrame, key_cols: Sequence[str] = BAR_KEYS) -> DataFrame:

@@ -134,3 +134,48 @@ def test_epoch_order_is_blockwise_permutation(spark):
     first = [p for _, p in sorted((r.order, r.pos) for r in o if r.epoch == 0)]
     second = [p for _, p in sorted((r.order, r.pos) for r in o if r.epoch == 1)]
     assert first != second
+
+
+def test_bar_series_matches_a_brute_force_over_copies_and_revisions(spark):
+    import datetime as dt
+
+    import pandas as pd
+
+    # made-up deliveries: daily bars of two assets crossing a position-bucket
+    # boundary, one bar copied 50 times, revised bars, a tie on arrival time
+    # broken by rec_id, and a bar whose latest revision has no close
+    day0 = dt.datetime(2023, 1, 2)
+    arrive = dt.datetime(2030, 1, 1)
+    rows, rid = [], 0
+    for asset in (" abc.x", "DEF.Y"):
+        for d in range(0, 4200, 7):
+            rid += 1
+            rows.append((rid, asset, "1D" if d % 2 else "1d", day0 + dt.timedelta(days=d), float(d % 13), arrive))
+    rows += [rows[3]] * 50
+    rows.append((10_001, "ABC.X", "1d", rows[5][3], 99.0, arrive + dt.timedelta(hours=1)))
+    rows.append((10_002, "ABC.X", "1d", rows[6][3], 7.5, arrive))
+    rows.append((10_003, "ABC.X", "1d", rows[7][3], None, arrive + dt.timedelta(days=1)))
+    rows.append((10_004, "DEF.Y", "1d", rows[700][3], float("nan"), arrive))
+    schema = "rec_id long, asset string, bin_size string, bin_ts timestamp, close double, ingested_at timestamp"
+    got = series.bar_series(spark.createDataFrame(rows, schema)).toPandas()
+
+    df = pd.DataFrame(rows, columns=["rec_id", "asset", "bin_size", "bin_ts", "close", "ingested_at"])
+    df["asset"] = df["asset"].str.strip().str.upper()
+    df["bin_size"] = df["bin_size"].str.lower()
+    df = df.sort_values(["ingested_at", "rec_id"]).groupby(["asset", "bin_size", "bin_ts"]).tail(1)
+    df = df[df["close"].notna()].sort_values(["asset", "bin_size", "bin_ts"])
+    df["pos"] = df.groupby(["asset", "bin_size"]).cumcount()
+    df["prev"] = df.groupby(["asset", "bin_size"])["close"].shift(1)
+    want = df.rename(columns={"close": "value"})
+
+    key = ["asset", "bin_size", "pos"]
+    got = got.sort_values(key).reset_index(drop=True)
+    want = want.sort_values(key).reset_index(drop=True)
+    # two bars drop: a null close and a NaN close win as latest revisions
+    assert len(got) == len(want) == 2 * 600 - 2
+    assert (got["bin_ts"].values == want["bin_ts"].values).all()
+    assert got["value"].tolist() == want["value"].tolist()
+    assert got["prev"].fillna(-1).tolist() == want["prev"].fillna(-1).tolist()
+    n = want.groupby(["asset", "bin_size"])["value"].agg(["size", "min", "max"])
+    for r in got.itertuples():
+        assert (r.n_values, r.lo, r.hi) == tuple(n.loc[(r.asset, r.bin_size)])

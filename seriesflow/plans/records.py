@@ -212,17 +212,28 @@ def returns_export_records(spark: SparkSession, root: str) -> DataFrame:
     return roundtrip(src, "ret float", "returns-export", compression="gzip", allow_null="true")
 
 
+def ordered_parts(df: DataFrame, parts: int, order: list[str]) -> DataFrame:
+    """``df`` in ``parts`` partitions, each a contiguous range of ``order``, sorted within.
+
+    A row id is the last sort key, so equal keys can be split between
+    neighbouring partitions and no run of repeated rows has to fit one task.
+    """
+    keyed = df.withColumn("_row", F.monotonically_increasing_id())
+    by = [*order, "_row"]
+    return keyed.repartitionByRange(parts, *by).sortWithinPartitions(*by).drop("_row")
+
+
 def records_export_sharded(spark: SparkSession, root: str, parts: int = 8) -> DataFrame:
     """Daily bars as numbered part files, each a contiguous range in (asset, bin_ts, rec_id) order.
 
     A range repartition assigns contiguous key ranges to parts and a sort
     within each part fixes the record order; every part writes its own file.
+    Repeated rows share their whole key, so a row id breaks ties: the range
+    bounds may then fall inside a run of copies, and a heavily repeated row
+    is spread over several parts instead of filling one.
     """
-    order = ["asset", "bin_ts", "rec_id"]
     daily = features.filter_bin_size(bars(spark, root), "1d")
-    src = daily.repartitionByRange(parts, *order).sortWithinPartitions(*order).select(
-        "asset", "bin_ts", "ret"
-    )
+    src = ordered_parts(daily, parts, ["asset", "bin_ts", "rec_id"]).select("asset", "bin_ts", "ret")
     back = roundtrip(
         src,
         "asset string, bin_ts string, ret float, file_index bigint, record_index bigint",

@@ -8,6 +8,7 @@ import struct
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesflow.plans import records as record_jobs
@@ -168,3 +169,14 @@ def test_sharded_export_keeps_global_order(spark, small):
     keys = [(r.asset, r.bin_ts) for r in rows]
     assert keys == sorted(keys)
     assert {r.part for r in rows} <= set(range(4))
+
+
+def test_ordered_parts_splits_a_heavily_repeated_row(spark):
+    # made-up rows: one row repeated 1,000 times among 100 distinct ones
+    rows = [("HOT", 5)] * 1000 + [(f"K{i:03d}", i) for i in range(100)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(8)
+    parted = record_jobs.ordered_parts(df, 4, ["k", "v"]).withColumn("part", F.spark_partition_id())
+    sizes = {r.part: r["count"] for r in parted.groupBy("part").count().collect()}
+    assert sum(sizes.values()) == 1100 and max(sizes.values()) < 1000
+    got = [(r.k, r.v) for r in parted.collect()]
+    assert got == sorted(rows)

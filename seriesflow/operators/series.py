@@ -11,7 +11,7 @@ over the small per-bucket count table turns local numbers into positions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -188,10 +188,13 @@ def positions(
     return out.drop("_bucket", "_rn", "_off", "_lag", "_prev_last")
 
 
-def bar_series(bars: DataFrame) -> DataFrame:
+def bar_series(bars: DataFrame, extra_keys: Mapping[str, Column] | None = None) -> DataFrame:
     """Positioned bar series from raw deliveries, with one full shuffle.
 
-    Columns: asset, bin_size, bin_ts, pos, value, prev, n_values, lo, hi.
+    Columns: asset, bin_size, the ``extra_keys`` columns, bin_ts, pos, value,
+    prev, n_values, lo, hi. ``extra_keys`` split each series further by
+    columns computed from the raw row (for example a train or test period
+    from ``bin_ts``); each part is then numbered from 0 on its own.
 
     Bars are grouped by series and position bucket (``BUCKET_BARS`` bins)
     into a set of ``(bin_ts, ingested_at, rec_id, close)``. The set's partial
@@ -204,12 +207,16 @@ def bar_series(bars: DataFrame) -> DataFrame:
     within the bucket. Only the small per-bucket table is shuffled again,
     for the running offsets.
     """
+    extra = dict(extra_keys or {})
+    keys = [*BAR_KEYS, *extra]
     norm = normalize_bar_keys(bars)
+    for name, c in extra.items():
+        norm = norm.withColumn(name, c)
     norm = norm.withColumn("_bucket", bar_bucket(F.col("bin_ts"), F.col("bin_size"))).where(
         F.col("_bucket").isNotNull() & F.col("asset").isNotNull() & F.col("bin_size").isNotNull()
     )
     rec = F.struct("bin_ts", "ingested_at", "rec_id", "close")
-    g = norm.groupBy(*BAR_KEYS, "_bucket").agg(F.sort_array(F.collect_set(rec)).alias("_all"))
+    g = norm.groupBy(*keys, "_bucket").agg(F.sort_array(F.collect_set(rec)).alias("_all"))
     # Sorted ascending, a bar's latest revision is its last entry.
     n_all = F.size("_all")
     latest = F.filter(
@@ -218,30 +225,30 @@ def bar_series(bars: DataFrame) -> DataFrame:
     )
     kept = F.filter(latest, lambda x: x["close"].isNotNull() & ~F.isnan(x["close"]))
     b = g.select(
-        *BAR_KEYS,
+        *keys,
         "_bucket",
         F.transform(kept, lambda x: F.struct(x["bin_ts"].alias("bin_ts"), x["close"].alias("value"))).alias("_v"),
     ).where(F.size("_v") > 0)
     vals = F.transform("_v", lambda x: x["value"])
     counts = b.select(
-        *BAR_KEYS,
+        *keys,
         "_bucket",
         F.size("_v").cast("long").alias("_cnt"),
         F.array_min(vals).alias("_min"),
         F.array_max(vals).alias("_max"),
         F.element_at("_v", -1)["value"].alias("_last"),
     )
-    info = bucket_offsets(counts, BAR_KEYS).select(
-        *BAR_KEYS, "_bucket", "_off", "n_values", "_prev_last", "lo", "hi"
+    info = bucket_offsets(counts, keys).select(
+        *keys, "_bucket", "_off", "n_values", "_prev_last", "lo", "hi"
     )
-    out = b.join(info, [*BAR_KEYS, "_bucket"]).select(
-        *BAR_KEYS, "_v", "_off", "n_values", "_prev_last", "lo", "hi", F.posexplode("_v").alias("_i", "_e")
+    out = b.join(info, [*keys, "_bucket"]).select(
+        *keys, "_v", "_off", "n_values", "_prev_last", "lo", "hi", F.posexplode("_v").alias("_i", "_e")
     )
     prev = F.when(F.col("_i") == 0, F.col("_prev_last")).otherwise(
         F.element_at("_v", F.col("_i"))["value"]
     )
     return out.select(
-        *BAR_KEYS,
+        *keys,
         F.col("_e")["bin_ts"].alias("bin_ts"),
         (F.col("_off") + F.col("_i")).cast("long").alias("pos"),
         F.col("_e")["value"].alias("value"),

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.functions.scaling import minmax_scale
-from seriesflow.operators import metrics, scaling, series, windows
+from seriesflow.operators import metrics, series, windows
 from seriesflow.plans.preparation import (
     BAR_SERIES_SQL,
     KEYS,
@@ -119,23 +119,18 @@ def metrics_report(
     train input's range for every split; series without train input are not
     scored.
     """
-    vals = series.bar_values(bars(spark, root))
-    vals = vals.withColumn(
-        "part",
-        F.when(F.col("bin_ts") < series.wall_clock(test_start), F.lit("fit")).otherwise(
-            F.lit("test")
-        ),
-    )
-    pos = series.positions(
-        vals, [*KEYS, "part"], "bin_ts", series.bar_bucket(F.col("bin_ts"), F.col("bin_size"))
+    part = F.when(F.col("bin_ts") < series.wall_clock(test_start), F.lit("fit")).otherwise(
+        F.lit("test")
     )
+    pos = series.bar_series(bars(spark, root), {"part": part})
     fit = windows.with_split(pos.where(F.col("part") == "fit"), time_step, val_fraction)
     fit = fit.select(*KEYS, "split", "value", "prev")
     test = (
         pos.where((F.col("part") == "test") & (F.col("pos") >= time_step))
         .select(*KEYS, F.lit("test").alias("split"), "value", "prev")
     )
-    bounds = scaling.minmax_fit(vals.where(F.col("part") == "fit"), KEYS).drop("n")
+    # the fit part's own bounds, one row per series
+    bounds = pos.where((F.col("part") == "fit") & (F.col("pos") == 0)).select(*KEYS, "lo", "hi")
     scored = metrics.score(
         metrics.last_value_pairs(fit.unionByName(test)).join(bounds, KEYS),
         [*KEYS, "split"],

@@ -62,37 +62,44 @@ def _signed(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _neighbours(least: int, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of near rows in a sorted partition whose signatures agree in ``least`` hashes; with ``edges``, also its first and last rows."""
+def _neighbours(least: int, best: bool, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of near rows in a sorted partition, of different groups, whose signatures agree in ``least`` hashes.
+
+    With ``best``, only each row's likeliest partner; with ``edges``, also the first and last rows of the partition (group in ``b``).
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, first = np.zeros((0, HASHES + 1), np.uint8), np.zeros(0, np.int64), True
+        keys, rows, first = np.zeros((0, HASHES + 1), np.uint8), np.zeros((2, 0), np.int64), True
 
-        def ends(k: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-            none = pa.nulls(len(n))
-            return pa.record_batch([pa.array(n), none.cast(pa.int64()), none.cast(pa.int32()), pa.array([x.tobytes() for x in k], pa.binary())], ["a", "b", "agree", "key"])
+        def ends(k: np.ndarray, of: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(of[0]), pa.array(of[1]), pa.nulls(len(k), pa.int32()), pa.array([x.tobytes() for x in k], pa.binary())], ["a", "b", "agree", "key"])
 
         for batch in batches:
             flat, offsets = utf8_bytes(batch.column("key"))
-            new = flat.reshape(len(offsets) - 1, HASHES + 1)
+            new, more = flat.reshape(len(offsets) - 1, HASHES + 1), np.array([batch.column(c).to_numpy() for c in ("node", "group")])
             if edges and first and len(new):
-                yield ends(new[:REACH], batch.column("node").to_numpy()[:REACH])
+                yield ends(new[:REACH], more[:, :REACH])
                 first = False
             old = len(keys)
-            keys, nodes = np.concatenate((keys, new)), np.concatenate((nodes, batch.column("node").to_numpy()))
-            found = []
+            keys, rows = np.concatenate((keys, new)), np.concatenate((rows, more), axis=1)
+            found = [np.zeros((3, 0), np.int64)]
             for step in range(1, min(REACH + 1, len(keys))):
                 start = max(old - step, 0)
                 equal = keys[start : len(keys) - step] == keys[start + step :]
-                agree = equal[:, 1:].sum(1, dtype=np.int32)
-                near = np.flatnonzero(equal[:, 0] & (agree >= least))
-                found.append((nodes[start + near], nodes[start + near + step], agree[near]))
-            if found:
-                a, b, agree = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree), pa.nulls(len(a), pa.binary())], ["a", "b", "agree", "key"])
-            keys, nodes = keys[-REACH:], nodes[-REACH:]
-        if edges and len(nodes):
-            yield ends(keys, nodes)
+                agree = equal[:, 1:].sum(1, dtype=np.int64)
+                near = start + np.flatnonzero(equal[:, 0] & (agree >= least) & (rows[1, start : len(keys) - step] != rows[1, start + step :]))
+                found.append(np.array([near, near + step, agree[near - start]]))
+            one, two, agree = np.concatenate(found, axis=1)
+            if best:
+                row, pair = np.concatenate((one, two)), np.tile(np.arange(len(one)), 2)
+                order = np.lexsort((-agree[pair], row))
+                chosen = np.unique(pair[order][np.concatenate(([True], np.diff(row[order]) > 0))[: len(order)]])
+                one, two, agree = one[chosen], two[chosen], agree[chosen]
+            a, b = rows[0, one], rows[0, two]
+            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32)), pa.nulls(len(a), pa.binary())], ["a", "b", "agree", "key"])
+            keys, rows = keys[-REACH:], rows[:, -REACH:]
+        if edges and len(keys):
+            yield ends(keys, rows)
 
     return run
 
@@ -103,21 +110,22 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def candidates(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts (``a`` < ``b``) that stand close together in one of the sorted signature orders.
+def candidates(texts: DataFrame, similarity: float, best: bool) -> DataFrame:
+    """Pairs of texts (``a`` < ``b``) of different groups that stand close together in one of the sorted signature orders.
 
-    In a crowded region the neighbours of a text share long prefixes with it, in
+    ``texts`` has ``node``, ``group`` and ``signature``. In a crowded region the neighbours of a text share long prefixes with it, in
     an empty one short ones: the depth adapts to the region. A range sort deals
     out each order, so no region has to fit in one task; rows at the edges of the partitions
     are compared in a second, small pass.
     """
     least = int(HASHES * (similarity - 0.15))
     tree = F.explode(F.sequence(F.lit(0), F.lit(HASHES // STEP - 1))).alias("tree")
-    rows = texts.select("node", "signature", tree).select("node", F.expr(f"unhex(lpad(hex(tree), 2, '0')) || substring(signature, tree * {STEP} + 1) || substring(signature, 1, tree * {STEP})").alias("key"))
+    key = F.expr(f"unhex(lpad(hex(tree), 2, '0')) || substring(signature, tree * {STEP} + 1) || substring(signature, 1, tree * {STEP})").alias("key")
+    rows = texts.select("node", "group", "signature", tree).select("node", "group", key)
     schema = "a long, b long, agree int, key binary"
-    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, True), schema), "neighbours")
-    edges = pairs.where("key is not null").select(F.col("a").alias("node"), "key").distinct()
-    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, False), schema)
+    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, best, True), schema), "neighbours")
+    edges = pairs.where("key is not null").select(F.col("a").alias("node"), F.col("b").alias("group"), "key").distinct()
+    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, best, False), schema)
     return stored(pairs.where("key is null").unionAll(across).where("a != b").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
 
@@ -161,28 +169,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     Texts with equal sets become one node first, so copies cost one row each.
     Each node's likeliest partner is checked on the full sets (as 32-bit
-    hashes) first; then only those pairs that would still join two groups.
+    hashes) first; then the orders are read again for pairs that would still join two groups.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = stored(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, node long, signature binary"), "signatures")
-    texts = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature"))
-    pairs = candidates(stored(texts, "texts"), similarity)
-    used = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    used = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(used, "node"), "compared")
-    sets = stored(docs.join(used, "doc_id").select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "sets")
+    texts = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "texts")
 
-    def confirmed(some: DataFrame) -> DataFrame:
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node").select("node", "doc_id"), "compared")
+        sets = stored(docs.join(used, "doc_id").select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "sets")
         left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(side)) for end, side in (("a", "left"), ("b", "right")))
-        return some.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_confirmed(similarity), "a long, b long")
+        return stored(pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_confirmed(similarity), "a long, b long"), "links")
 
+    pairs = candidates(texts.withColumn("group", F.col("node")), similarity, True)
     ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
-    best = ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct()
-    links = stored(confirmed(best), "links")
+    best = stored(ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct(), "best")
+    links = confirmed(best)
     groups = components(links)
-    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
-    apart = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where("coalesce(group_a, a) != coalesce(group_b, b)")
-    groups = components(links.unionAll(confirmed(apart.join(best, ["a", "b"], "left_anti"))))
+    grouped = texts.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group"))
+    apart = candidates(grouped, similarity, False).join(best, ["a", "b"], "left_anti")
+    groups = components(links.unionAll(confirmed(apart)))
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -62,10 +62,10 @@ def _signed(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _neighbours(least: int, best: bool, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of near rows in a sorted partition, of different groups, whose signatures agree in ``least`` hashes.
+def _neighbours(least: int, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each row's likeliest partner among its neighbours of other groups in a sorted partition, if their signatures agree in ``least`` hashes.
 
-    With ``best``, only each row's likeliest partner; with ``edges``, also the first and last rows of the partition (group in ``b``).
+    With ``edges``, also the first and last rows of the partition (group in ``b``).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +90,10 @@ def _neighbours(least: int, best: bool, edges: bool) -> Callable[[Iterator[pa.Re
                 near = start + np.flatnonzero(equal[:, 0] & (agree >= least) & (rows[1, start : len(keys) - step] != rows[1, start + step :]))
                 found.append(np.array([near, near + step, agree[near - start]]))
             one, two, agree = np.concatenate(found, axis=1)
-            if best:
-                row, pair = np.concatenate((one, two)), np.tile(np.arange(len(one)), 2)
-                order = np.lexsort((-agree[pair], row))
-                chosen = np.unique(pair[order][np.concatenate(([True], np.diff(row[order]) > 0))[: len(order)]])
-                one, two, agree = one[chosen], two[chosen], agree[chosen]
+            row, pair = np.concatenate((one, two)), np.tile(np.arange(len(one)), 2)
+            order = np.lexsort((-agree[pair], row))
+            chosen = np.unique(pair[order][np.concatenate(([True], np.diff(row[order]) > 0))[: len(order)]])
+            one, two, agree = one[chosen], two[chosen], agree[chosen]
             a, b = rows[0, one], rows[0, two]
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32)), pa.nulls(len(a), pa.binary())], ["a", "b", "agree", "key"])
             keys, rows = keys[-REACH:], rows[:, -REACH:]
@@ -110,8 +109,8 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def candidates(texts: DataFrame, similarity: float, best: bool) -> DataFrame:
-    """Pairs of texts (``a`` < ``b``) of different groups that stand close together in one of the sorted signature orders.
+def candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts (``a`` < ``b``) of different groups: in each of the sorted signature orders, every text with its likeliest partner nearby.
 
     ``texts`` has ``node``, ``group`` and ``signature``. In a crowded region the neighbours of a text share long prefixes with it, in
     an empty one short ones: the depth adapts to the region. A range sort deals
@@ -123,9 +122,9 @@ def candidates(texts: DataFrame, similarity: float, best: bool) -> DataFrame:
     key = F.expr(f"unhex(lpad(hex(tree), 2, '0')) || substring(signature, tree * {STEP} + 1) || substring(signature, 1, tree * {STEP})").alias("key")
     rows = texts.select("node", "group", "signature", tree).select("node", "group", key)
     schema = "a long, b long, agree int, key binary"
-    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, best, True), schema), "neighbours")
+    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, True), schema), "neighbours")
     edges = pairs.where("key is not null").select(F.col("a").alias("node"), F.col("b").alias("group"), "key").distinct()
-    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, best, False), schema)
+    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, False), schema)
     return stored(pairs.where("key is null").unionAll(across).where("a != b").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
 
@@ -176,19 +175,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     signed = stored(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, node long, signature binary"), "signatures")
     texts = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "texts")
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node").select("node", "doc_id"), "compared")
-        sets = stored(docs.join(used, "doc_id").select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "sets")
+    pairs = candidates(texts.withColumn("group", F.col("node")), similarity)
+    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node").select("node", "doc_id"), "compared")
+    sets = stored(docs.join(used, "doc_id").select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "sets")
+
+    def confirmed(some: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(side)) for end, side in (("a", "left"), ("b", "right")))
-        return stored(pairs.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_confirmed(similarity), "a long, b long"), "links")
+        return stored(some.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_confirmed(similarity), "a long, b long"), "links")
 
-    pairs = candidates(texts.withColumn("group", F.col("node")), similarity, True)
     ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
     best = stored(ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct(), "best")
     links = confirmed(best)
     groups = components(links)
     grouped = texts.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group"))
-    apart = candidates(grouped, similarity, False).join(best, ["a", "b"], "left_anti")
+    apart = candidates(grouped, similarity).join(best, ["a", "b"], "left_anti")
     groups = components(links.unionAll(confirmed(apart)))
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))

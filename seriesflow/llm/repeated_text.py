@@ -26,10 +26,14 @@ def _least(values: np.ndarray) -> np.ndarray:
 
 
 def _firsts(keys: tuple[np.ndarray, ...], order: tuple[np.ndarray, ...]) -> np.ndarray:
-    """Which rows are the first of their key in ``order``."""
+    """Which rows are the first of their key in ``order``; rows of a repeated doc_id share their place."""
+    if not len(keys[0]):
+        return np.zeros(0, bool)
     by = np.lexsort((*order[::-1], *keys))
+    new = np.concatenate(([True], np.any([k[by][1:] != k[by][:-1] for k in keys], axis=0)))
+    start = np.maximum.accumulate(np.where(new, np.arange(len(by)), 0))
     first = np.zeros(len(by), bool)
-    first[by] = np.concatenate(([True], np.any([k[by][1:] != k[by][:-1] for k in keys], axis=0)))[: len(by)]
+    first[by] = np.all([x[by] == x[by][start] for x in order], axis=0)
     return first
 
 
@@ -117,11 +121,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     suffixes = docs.mapInArrow(_suffixes, "digit long, content long, doc_id long, place long")
     same = Window.partitionBy("digit", "content").orderBy("doc_id", "place")
     digit = Window.partitionBy("digit")
-    ranked = suffixes.withColumn("again", (F.row_number().over(same) > 1) | (F.col("place") % 2 == 1)).withColumn("mixed", F.min("content").over(digit) != F.max("content").over(digit))
+    ranked = suffixes.withColumn("again", (F.rank().over(same) > 1) | (F.col("place") % 2 == 1)).withColumn("mixed", F.min("content").over(digit) != F.max("content").over(digit))
     runs = stored(ranked.where("again or mixed").select("doc_id", "place", "again"), "runs")
     open_runs = stored(runs.where("not again").groupBy("doc_id").agg(F.collect_list("place").alias("runs")), "open-runs").withColumnRenamed("doc_id", "run_in")
     windows = docs.join(open_runs, F.col("doc_id") == F.col("run_in")).select("doc_id", "text", "runs").mapInArrow(_windows, "window long, doc_id long, place long")
-    rank = F.row_number().over(Window.partitionBy("window").orderBy("doc_id", "place"))
+    rank = F.rank().over(Window.partitionBy("window").orderBy("doc_id", "place"))
     later = windows.withColumn("again", (rank > 1) | (F.col("place") % 2 == 1)).where("again")
     return runs.where("again").select("doc_id", F.shiftright("place", 1).alias("span")).unionAll(later.select("doc_id", (F.shiftright("place", 1) * 256).alias("span")))
 

@@ -90,7 +90,13 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         doc = batch.column("doc_id").to_numpy()[row]
         window = hashes.of(offsets[row] + start, offsets[row] + start + LENGTH).view(np.int64)
         known = ~_firsts((window,), (doc, start))
-        yield pa.record_batch([pa.array(np.where(known, window ^ doc ^ start, window)), pa.array(doc), pa.array(start << 1 | known)], ["window", "doc_id", "place"])
+        of = of[fits]
+        new = np.ones(len(known), bool)  # known repeats of one run travel as one row
+        new[1:] = ~(known[1:] & known[:-1] & (of[1:] == of[:-1]))
+        at = np.flatnonzero(new)
+        more = np.diff(np.append(at, len(known))) - 1
+        window, doc, start, known = window[at], doc[at], start[at], known[at]
+        yield pa.record_batch([pa.array(np.where(known, window ^ doc ^ start, window)), pa.array(doc), pa.array((start << 8 | more) << 1 | known)], ["window", "doc_id", "place"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +133,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     windows = docs.join(open_runs, F.col("doc_id") == F.col("run_in")).select("doc_id", "text", "runs").mapInArrow(_windows, "window long, doc_id long, place long")
     rank = F.rank().over(Window.partitionBy("window").orderBy("doc_id", "place"))
     later = windows.withColumn("again", (rank > 1) | (F.col("place") % 2 == 1)).where("again")
-    return runs.where("again").select("doc_id", F.shiftright("place", 1).alias("span")).unionAll(later.select("doc_id", (F.shiftright("place", 1) * 256).alias("span")))
+    return runs.where("again").select("doc_id", F.shiftright("place", 1).alias("span")).unionAll(later.select("doc_id", F.shiftright("place", 1).alias("span")))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

@@ -57,14 +57,13 @@ def check_result(result: Any) -> dict:
 def call_trainer(trainer, ds=None, val_ds=None, test_ds=None, /, **kwargs):
     """Run a trainer function with the splits, or build a trainer class and call ``train()``.
 
-    The splits are positional only, so a keyword argument named like a split
-    reaches the trainer and replaces that split.
+    A keyword argument named like a split reaches the trainer and replaces that
+    split. Whatever is no plain function is called with the keyword arguments
+    alone and has to give an object that can train.
     """
-    if inspect.isclass(trainer) or not callable(trainer):
-        obj = trainer(**kwargs)
-        return obj.train()
-    kw = {"val_ds": val_ds, "test_ds": test_ds, **kwargs}
-    return trainer(ds, **kw)
+    if not inspect.isfunction(trainer):
+        return trainer(**kwargs).train()
+    return trainer(**{"ds": ds, "val_ds": val_ds, "test_ds": test_ds, **kwargs})
 
 
 def flatten_metrics(metrics: dict) -> list[tuple[str, str, float]]:

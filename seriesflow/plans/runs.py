@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seriesflow.operators import runs
+from seriesflow.session import scratch_path
+from seriesflow.sources.snapshots import SnapshotStore
 from seriesflow.sources.tables import read_table
 
 
@@ -23,9 +25,14 @@ def metrics_json(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def training_results(spark: SparkSession, root: str) -> DataFrame:
-    """Valid results flattened to one row per (run, split, metric)."""
-    rows, _ = runs.flatten_results(read_table(spark, root, "run_results"))
+def training_results(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Valid results flattened to one row per (run, split, metric).
+
+    Rejected results are written with their reasons as the next snapshot in
+    ``<folder>/quarantine`` (by default in the shared folder).
+    """
+    rows, rejected = runs.flatten_results(read_table(spark, root, "run_results"))
+    SnapshotStore(spark, f"{folder or scratch_path(spark, 'results')}/quarantine").write(rejected)
     return rows
 
 

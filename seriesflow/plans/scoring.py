@@ -116,8 +116,8 @@ def metrics_report(
 
     Bars before ``test_start`` are the train input (windows split into train
     and val), the rest the test input with its own positions. NRMSE uses the
-    train input's range for every split; series without train input are not
-    scored.
+    train input's range for every split; it is null for series without train
+    input.
     """
     part = F.when(F.col("bin_ts") < series.wall_clock(test_start), F.lit("fit")).otherwise(
         F.lit("test")
@@ -132,7 +132,7 @@ def metrics_report(
     # the fit part's own bounds, one row per series
     bounds = pos.where((F.col("part") == "fit") & (F.col("pos") == 0)).select(*KEYS, "lo", "hi")
     scored = metrics.score(
-        metrics.last_value_pairs(fit.unionByName(test)).join(bounds, KEYS),
+        metrics.last_value_pairs(fit.unionByName(test)).join(bounds, KEYS, "left"),
         [*KEYS, "split"],
     )
     stacked = scored.select(
@@ -287,7 +287,7 @@ scored AS (
     100 * avg(abs((y - p) / (y + 1e-12))) AS mape,
     sqrt(avg((y - p) * (y - p))) / ((max(hi) - max(lo)) + 1e-12) AS nrmse
   FROM (SELECT w.*, b.lo, b.hi, avg(y) OVER (PARTITION BY w.asset, w.bin_size, split) AS ybar
-        FROM win w JOIN bounds b USING (asset, bin_size))
+        FROM win w LEFT JOIN bounds b USING (asset, bin_size))
   GROUP BY ALL
 )
 SELECT asset, bin_size, split, 'r2' AS metric, r2 AS value FROM scored

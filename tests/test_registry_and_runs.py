@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from seriesflow.functions import jsontext
-from seriesflow.operators import registry, runs
+from seriesflow.operators import registry, runs, trainers
+from seriesflow.plans import runs as runs_plan
+from seriesflow.plans import scoring
 from seriesflow.plans.registry import RegistryStore
+from seriesflow.sources.snapshots import SnapshotStore
 
 T0 = dt.datetime(2024, 1, 1)
 T1 = dt.datetime(2024, 2, 1)
@@ -155,3 +158,40 @@ def test_snapshot_diff_classifies_every_model(spark):
     )
     got = {r.model_id: r.change for r in registry.snapshot_diff(old, new).collect()}
     assert got == {"same": "unchanged", "bytes": "replaced", "gone": "removed", "fresh": "inserted"}
+
+
+def test_text_after_a_json_value_is_invalid(spark):
+    texts = ['{"lo":1} x', '{"lo":1}{"lo":2}', "1 2", "[1]]", '{"lo":1}}', '{"lo":1}', " [1, 2] ", "null", None]
+    rows = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    valid = rows.select("k", jsontext.parse_strict(F.col("t")).isNotNull().alias("ok")).where("ok").collect()
+    assert sorted(x["k"] for x in valid) == [5, 6, 7]
+
+
+def test_rejected_results_are_kept_with_reasons(spark, small, tmp_path):
+    runs_plan.training_results(spark, small, folder=str(tmp_path))
+    rejected = SnapshotStore(spark, f"{tmp_path}/quarantine").read()
+    assert {"result_id", "reason"} <= set(rejected.columns)
+    stored = spark.read.parquet(f"{small}/run_results.parquet").count()
+    valid = runs_plan.metrics_json(spark, small).count()
+    assert 0 < rejected.select("result_id").distinct().count() <= stored and valid > 0
+
+
+def test_a_series_that_starts_in_the_test_period_is_scored(spark, tmp_path, small):
+    start = dt.datetime(2024, 8, 1)
+    bars = [(k, "NEW", "1d", start + dt.timedelta(days=k), 100.0 + k, start) for k in range(103)]
+    made = spark.createDataFrame(bars, "rec_id long, asset string, bin_size string, bin_ts timestamp_ntz, close double, ingested_at timestamp_ntz")
+    like = spark.read.parquet(f"{small}/asset_returns.parquet").schema
+    columns = [F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in like]
+    made.select(columns).write.parquet(f"{tmp_path}/asset_returns.parquet")
+    found = {(x["split"], x["metric"]): x["value"] for x in scoring.metrics_report(spark, str(tmp_path)).collect()}
+    # labels 200, 201, 202, each forecast one too low
+    assert set(found) == {("test", "r2"), ("test", "mape"), ("test", "nrmse")}
+    assert found["test", "nrmse"] is None and abs(found["test", "r2"] - (1 - 3 / 2)) < 1e-9
+    assert abs(found["test", "mape"] - 100 * (1 / 200 + 1 / 201 + 1 / 202) / 3) < 1e-9
+
+
+def test_keywords_replace_splits():
+    def trainer(ds, val_ds=None, test_ds=None):
+        return ds, val_ds, test_ds
+
+    assert trainers.call_trainer(trainer, 1, 2, 3, ds=7) == (7, 2, 3)

@@ -51,22 +51,16 @@ def clean_bars(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_bars(spark: SparkSession, raw: DataFrame, folder: str) -> int:
-    """Write the clean bar table and its quarantine as the next committed snapshot pair.
-
-    Quarantine is committed first, then the clean table; a stopped run leaves
-    no committed partial output, and readers of ``<folder>/clean`` see the
-    last complete load.
-    """
+    """Commit the clean bar table and its quarantine together as the next snapshot; a stopped run commits neither."""
     clean, quarantine = clean_bars(raw)
-    SnapshotStore(spark, f"{folder}/quarantine").write(quarantine)
-    return SnapshotStore(spark, f"{folder}/clean").write(clean)
+    return SnapshotStore(spark, folder).write(clean, quarantine=quarantine)
 
 
 def returns_load(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Load ``asset_returns`` into a clean bar table in the shared folder and read it back."""
     out = folder or scratch_path(spark, "bars")
     load_bars(spark, read_table(spark, root, "asset_returns"), out)
-    return SnapshotStore(spark, f"{out}/clean").read().select(*CLEAN_COLUMNS)
+    return SnapshotStore(spark, out).read().select(*CLEAN_COLUMNS)
 
 
 RETURNS_LOAD_SQL = """

@@ -55,47 +55,52 @@ def upsert_batch_conflicts(spark: SparkSession, root: str) -> DataFrame:
 class RegistryStore(SnapshotStore):
     """The registry kept as immutable snapshots (see ``SnapshotStore``).
 
-    Upserting reads the latest committed snapshot and commits the result as
-    the next one, so a stopped run changes nothing and a rerun applies the
-    same batches exactly once on top of the same base.
+    Each snapshot also holds the upserts rejected on the way to it (``rejected``) and the
+    ids of all batches applied so far (``batches``). A rerun after a stop
+    therefore applies what is missing and nothing twice. A batch has to be complete when it is applied.
     """
 
-    def upsert(self, upserts: DataFrame, rejected_folder: str | None = None) -> int:
-        base = self.read()
-        new, rejected = registry.apply_upserts(base, upserts)
-        if rejected_folder is not None:
-            rejected.write.mode("overwrite").parquet(rejected_folder)
-        return self.write(new)
+    @classmethod
+    def opened(cls, spark: SparkSession, root: str, folder: str | None) -> RegistryStore:
+        """The store in ``folder``; a new one starts with the stored registry."""
+        store = cls(spark, folder or scratch_path(spark, "registry"))
+        if not store.versions():
+            store.start(read_table(spark, root, "model_registry"))
+        return store
+
+    def start(self, records: DataFrame) -> int:
+        return self.write(records.select(*registry.REGISTRY_COLUMNS), batches=self.spark.createDataFrame([], "batch_id long"))
+
+    def upsert(self, upserts: DataFrame) -> int:
+        """Apply the batches that the latest snapshot lacks; without any, that snapshot stays the latest."""
+        done = self.read(part="batches")
+        missing = upserts.join(done, "batch_id", "left_anti")
+        if missing.isEmpty():
+            return self.latest()
+        new, rejected = registry.apply_upserts(self.read(), missing)
+        return self.write(new, rejected=rejected, batches=done.unionByName(missing.select("batch_id").distinct()))
 
 
 def registry_upsert(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
     """Apply every upsert batch to the registry and return the new committed snapshot.
 
-    The stored registry becomes snapshot 0 of a store in the shared
-    checkpoint folder; the upserts make snapshot 1. Rejected upserts are
-    written beside it with their reason.
+    With the ``store_folder`` of a stopped run, that run's committed batches are
+    not applied again. Rejected upserts are kept in the snapshot with their reason.
     """
-    folder = store_folder or scratch_path(spark, "registry")
-    store = RegistryStore(spark, folder)
-    if not store.versions():
-        store.write(read_table(spark, root, "model_registry").select(*registry.REGISTRY_COLUMNS))
-    store.upsert(read_table(spark, root, "model_upserts"), rejected_folder=f"{folder}-rejected")
+    store = RegistryStore.opened(spark, root, store_folder)
+    store.upsert(read_table(spark, root, "model_upserts"))
     return store.read().select("model_id", "framework", "bytes", "meta", "created_at")
 
 
 def registry_snapshot_diff(spark: SparkSession, root: str, store_folder: str | None = None) -> DataFrame:
     """Apply every upsert batch, then report per model id whether it was inserted, replaced or left unchanged.
 
-    The stored registry becomes snapshot 0 and the upserts snapshot 1 of a
-    store in the shared checkpoint folder; the two committed snapshots are
+    The snapshots before and after are
     compared record by record (``operators.registry.snapshot_diff``).
     """
-    folder = store_folder or scratch_path(spark, "registry")
-    store = RegistryStore(spark, folder)
-    if not store.versions():
-        store.write(read_table(spark, root, "model_registry").select(*registry.REGISTRY_COLUMNS))
+    store = RegistryStore.opened(spark, root, store_folder)
     base = store.latest()
-    store.upsert(read_table(spark, root, "model_upserts"), rejected_folder=f"{folder}-rejected")
+    store.upsert(read_table(spark, root, "model_upserts"))
     return registry.snapshot_diff(store.read(base), store.read())
 
 

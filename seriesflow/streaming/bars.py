@@ -4,11 +4,12 @@ Deliveries arrive as files; each micro-batch is cleaned (keys normalised,
 invalid bars dropped, latest revision per bar within the batch) and
 upserted into the bar table. The table is partitioned by ``bin_size``, a
 bar period (month by default, ``day`` for very large tables) and a hash
-bucket of the asset, so a micro-batch rewrites only the partitions it
-touches and a partition's size is set by ``period`` and ``buckets``: it reads
-those partitions, keeps the latest revision per bar across old and new
-rows, cuts the lineage with a checkpoint in the shared folder and
-overwrites just those partitions.
+bucket of the asset. A micro-batch reads only the partitions it touches, merges them with
+its rows and writes them to a new folder; a partition's size is set by ``period`` and ``buckets``.
+
+A manifest names the folder that holds each partition now. It is committed as a snapshot after the
+partitions are written, so a stop at any point leaves the table as it was before the
+micro-batch, and readers never see part of one. Folders that no manifest names any more are left for a retention job.
 
 Late rows are never dropped: there is no watermark, the table itself is
 the state. The upsert is idempotent (the latest revision wins whatever the
@@ -18,13 +19,16 @@ stream's checkpoint makes a restart resume where it stopped.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesflow.operators import series
 from seriesflow.plans.loading import invalid_reason
-from seriesflow.session import checkpoint_root, scratch_path
+from seriesflow.session import scratch_path, stored
+from seriesflow.sources.snapshots import SnapshotStore
 from seriesflow.sources.tables import ASSET_RETURNS
 
 TABLE_COLUMNS = ["asset", "bin_size", "bin_ts", "rec_id", "close", "ret", "ingested_at"]
@@ -57,44 +61,46 @@ TABLE_SCHEMA = T.StructType(
 )
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    sc = spark.sparkContext
-    p = sc._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(sc._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(
-        st.getPath().getName().startswith("bin_size=") for st in fs.listStatus(p)
-    )
+def _manifest(spark: SparkSession, table_path: str) -> SnapshotStore:
+    return SnapshotStore(spark, f"{table_path}/manifest")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame:
-    """The bar table with partition columns typed as declared (never inferred: ``1d`` is no number)."""
-    return spark.read.schema(TABLE_SCHEMA).option("basePath", path).parquet(path)
+def _read(spark: SparkSession, table_path: str, partitions: DataFrame) -> DataFrame:
+    """The bars of some partitions of the manifest, with partition columns typed as declared (never inferred: ``1d`` is no number).
+
+    The driver lists partitions, as for any partitioned table, never rows.
+    """
+    paths = [
+        f"{table_path}/data/{p.folder}/bin_size={p.bin_size}/period={p.period}/bucket={p.bucket}"
+        for p in partitions.collect()
+    ]
+    if not paths:
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    columns = T.StructType([*TABLE_SCHEMA.fields, T.StructField("folder", T.StringType())])
+    return spark.read.schema(columns).option("basePath", f"{table_path}/data").parquet(*paths).drop("folder")
 
 
 def upsert_batch(batch: DataFrame, table_path: str, period: str = "month", buckets: int = 16) -> None:
     """Merge one batch of raw deliveries into the partitioned bar table."""
     spark = batch.sparkSession
-    checkpoint_root(spark)
-    new = clean_batch(batch, period, buckets)
-    if _table_exists(spark, table_path):
-        touched = new.select(*PARTITION_COLUMNS).distinct()
-        old = _read(spark, table_path).join(touched, PARTITION_COLUMNS, "left_semi")
-        both = old.select(*TABLE_COLUMNS, "period", "bucket").unionByName(new)
+    merged = stored(clean_batch(batch, period, buckets), "bars")
+    touched = merged.select(*PARTITION_COLUMNS).distinct()
+    manifest = _manifest(spark, table_path)
+    untouched = None
+    if manifest.versions():
+        held = manifest.read()
+        untouched = held.join(touched, PARTITION_COLUMNS, "left_anti")
+        old = _read(spark, table_path, held.join(touched, PARTITION_COLUMNS, "left_semi"))
         merged = series.latest_per_key(
-            both,
+            old.unionByName(merged),
             [*series.BAR_KEYS, "bin_ts"],
             ["ingested_at", "rec_id"],
             [*TABLE_COLUMNS, "period", "bucket"],
         )
-    else:
-        merged = new
-    merged = merged.select(*TABLE_COLUMNS, "period", "bucket").checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITION_COLUMNS)
-        .parquet(table_path)
-    )
+    folder = f"folder={uuid.uuid4().hex}"
+    merged.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{table_path}/data/{folder}")
+    now = touched.withColumn("folder", F.lit(folder))
+    manifest.write(now if untouched is None else now.unionByName(untouched))
 
 
 def start_bar_upserts(
@@ -123,7 +129,10 @@ def start_bar_upserts(
 
 
 def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return _read(spark, table_path).select(*TABLE_COLUMNS)
+    """The bars that the last committed micro-batch left."""
+    manifest = _manifest(spark, table_path)
+    partitions = manifest.read() if manifest.versions() else spark.createDataFrame([], "folder string")
+    return _read(spark, table_path, partitions).select(*TABLE_COLUMNS)
 
 
 def returns_stream_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -62,13 +62,24 @@ def test_upsert_rejections_and_order(spark):
     assert rows["dense_b"].bytes == bytearray(b"late")
 
 
-def test_snapshot_store_never_overwrites(spark, tmp_path):
+def test_batches_apply_once_over_stops_and_reruns(spark, tmp_path):
     store = RegistryStore(spark, str(tmp_path / "reg"))
-    store.write(start_registry(spark))
-    ups = spark.createDataFrame([(1, 1, "new", "onnx", b"n", "{}", T1)], UPS)
-    v = store.upsert(ups)
-    assert store.versions() == [0, 1] and v == 1
-    assert store.read(0).count() == 2 and store.read().count() == 3
+    store.start(start_registry(spark))
+    ups = spark.createDataFrame(
+        [
+            (1, 1, "lstm_a", "onnx", b"a1", '{"v": 2}', T1),
+            (2, 1, "bad", "onnx", None, '{"v": 1}', T1),
+            (3, 2, "lstm_a", "onnx", b"a2", '{"v": 3}', T1),
+        ],
+        UPS,
+    )
+    assert store.upsert(ups.where("batch_id = 1")) == 1
+    start_registry(spark).write.parquet(f"{store.path(2)}/table")  # left by a run that stopped before publishing
+    assert store.upsert(ups) == 3
+    assert store.upsert(ups.where("batch_id = 1")) == 3  # the older batch doesn't bring its record back
+    assert {r.model_id: bytes(r.bytes) for r in store.read().collect()} == {"lstm_a": b"a2", "dense_b": b"b0"}
+    assert {r.model_id: bytes(r.bytes) for r in store.read(0).collect()}["lstm_a"] == b"a0"
+    assert [r.upsert_id for r in store.read(1, "rejected").collect()] == [2]
 
 
 def test_search_is_plain_substring(spark):

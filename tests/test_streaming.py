@@ -4,6 +4,8 @@ import datetime as dt
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from seriesflow.sources.tables import ASSET_RETURNS
 from seriesflow.streaming import bars as bar_stream
@@ -57,3 +59,24 @@ def test_late_revisions_and_restart(spark, tmp_path):
     assert rows[("ABC", 1)].rec_id == 9 and rows[("ABC", 1)].close == 10.5
     assert rows[("ABC", 2)].rec_id == 2 and rows[("ABC", 2)].close == 11.0
     assert len(rows) == 3
+
+
+def test_a_stop_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
+    src, table, ckpt = tmp_path / "in", tmp_path / "table", tmp_path / "ckpt"
+    src.mkdir()
+    write(src, "a", [bar(1, "ABC", "1d", 0, 10.0, 1), bar(2, "ABC", "1d", 1, 11.0, 1)])
+    run(spark, src, table, ckpt)
+    before = sorted(bar_stream.read_bar_table(spark, str(table)).collect())
+    write(src, "b", [bar(3, "ABC", "1d", 2, 12.0, 1)])
+
+    def stop(*_args, **_tables):
+        raise RuntimeError("stopped between writing and publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(bar_stream.SnapshotStore, "write", stop)
+        q = bar_stream.start_bar_upserts(spark, str(src), str(table), str(ckpt), files_per_trigger=1)
+        with pytest.raises(StreamingQueryException):
+            q.awaitTermination()
+    assert sorted(bar_stream.read_bar_table(spark, str(table)).collect()) == before
+    run(spark, src, table, ckpt)
+    assert [r.rec_id for r in sorted(bar_stream.read_bar_table(spark, str(table)).collect())] == [1, 2, 3]

@@ -17,6 +17,10 @@ from seriesflow.session import ship_package, stored
 HASHES, STEP = 96, 6
 #: Neighbours on either side that a text is compared with in each order.
 REACH = 24
+#: Partners of each text that are checked in each order of the second search, between groups.
+PARTNERS = 3
+#: Size of the filter that keeps texts without candidates out of the second reading: 2 MB of bits.
+FILTER_BITS = 24
 _FACTORS = np.random.default_rng(2).integers(1 << 31, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
 
 
@@ -62,8 +66,8 @@ def _signed(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _neighbours(least: int, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each row's likeliest partner among its neighbours of other groups in a sorted partition, if their signatures agree in ``least`` hashes.
+def _neighbours(least: int, edges: bool, partners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each row's likeliest ``partners`` among its neighbours of other groups in a sorted partition, if their signatures agree in ``least`` hashes.
 
     With ``edges``, also the first and last rows of the partition (group in ``b``).
     """
@@ -92,7 +96,8 @@ def _neighbours(least: int, edges: bool) -> Callable[[Iterator[pa.RecordBatch]],
             one, two, agree = np.concatenate(found, axis=1)
             row, pair = np.concatenate((one, two)), np.tile(np.arange(len(one)), 2)
             order = np.lexsort((-agree[pair], row))
-            chosen = np.unique(pair[order][np.concatenate(([True], np.diff(row[order]) > 0))[: len(order)]])
+            place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+            chosen = np.unique(pair[order][place < partners])
             one, two, agree = one[chosen], two[chosen], agree[chosen]
             a, b = rows[0, one], rows[0, two]
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32)), pa.nulls(len(a), pa.binary())], ["a", "b", "agree", "key"])
@@ -109,8 +114,8 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def candidates(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of texts (``a`` < ``b``) of different groups: in each of the sorted signature orders, every text with its likeliest partner nearby.
+def candidates(texts: DataFrame, similarity: float, partners: int = 1) -> DataFrame:
+    """Pairs of texts (``a`` < ``b``) of different groups: in each of the sorted signature orders, every text with its likeliest ``partners`` nearby.
 
     ``texts`` has ``node``, ``group`` and ``signature``. In a crowded region the neighbours of a text share long prefixes with it, in
     an empty one short ones: the depth adapts to the region. A range sort deals
@@ -122,9 +127,9 @@ def candidates(texts: DataFrame, similarity: float) -> DataFrame:
     key = F.expr(f"unhex(lpad(hex(tree), 2, '0')) || substring(signature, tree * {STEP} + 1) || substring(signature, 1, tree * {STEP})").alias("key")
     rows = texts.select("node", "group", "signature", tree).select("node", "group", key)
     schema = "a long, b long, agree int, key binary"
-    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, True), schema), "neighbours")
+    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, True, partners), schema), "neighbours")
     edges = pairs.where("key is not null").select(F.col("a").alias("node"), F.col("b").alias("group"), "key").distinct()
-    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, False), schema)
+    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, False, partners), schema)
     return stored(pairs.where("key is null").unionAll(across).where("a != b").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
 
@@ -132,14 +137,28 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole, "text")):
             sets, offsets = shingle_sets(batch.column("text"), width)
-            nodes = mixed(np.add.reduceat(mixed(sets), offsets[:-1])).view(np.int64) if len(sets) else np.zeros(0, np.int64)
-            same = np.flatnonzero(nodes == batch.column("node").to_numpy()) if len(sets) else []
-            packed = [np.sort(sets[offsets[k] : offsets[k + 1]].astype(np.uint32)).tobytes() for k in same]
-            yield pa.record_batch([pa.array(nodes[same] if len(same) else [], pa.int64()), pa.array(packed, pa.binary())], ["node", "shingles"])
+            some = np.flatnonzero(np.diff(offsets))
+            nodes = mixed(np.add.reduceat(mixed(sets), offsets[some])).view(np.int64) if len(some) else np.zeros(0, np.int64)
+            packed = [np.sort(sets[offsets[k] : offsets[k + 1]].astype(np.uint32)).tobytes() for k in some]
+            yield pa.record_batch([pa.array(nodes), pa.array(packed, pa.binary())], ["node", "shingles"])
 
     return run
 
 
+def likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` occurs in ``wanted``, and a few others, without a shuffle of ``rows``.
+
+    A filter of 2**FILTER_BITS bits, sent to every task as at most 2**(FILTER_BITS - 6) numbers of 64 bits however large
+    ``wanted`` is. The fuller it gets, the more other rows pass; an exact join has to follow.
+    """
+    place = F.xxhash64(column).bitwiseAND((1 << FILTER_BITS) - 1)
+    word, bit = F.shiftright(place, 6), F.expr("shiftleft(1L, int(place & 63))")
+    marks = wanted.select(place.alias("place"), word.alias("word")).groupBy("word").agg(F.bit_or(bit).alias("bits"))
+    placed = rows.select(F.struct("*").alias("row")).select("row", F.xxhash64(f"row.{column}").bitwiseAND((1 << FILTER_BITS) - 1).alias("place"))
+    held = (F.shiftright("place", 6) == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
+    return placed.join(F.broadcast(marks), held, "left_semi").select("row.*")
+
+
 def _confirmed(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     percent = round(100 * similarity)
 
@@ -168,7 +187,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     Texts with equal sets become one node first, so copies cost one row each.
     Each node's likeliest partner is checked on the full sets (as 32-bit
-    hashes) first; then the orders are read again for pairs that would still join two groups.
+    hashes) first; then nodes that have any candidate are put in order again, for pairs that would still join two groups.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
@@ -176,8 +195,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     texts = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "texts")
 
     pairs = candidates(texts.withColumn("group", F.col("node")), similarity)
-    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node").select("node", "doc_id"), "compared")
-    sets = stored(docs.join(used, "doc_id").select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "sets")
+    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node"), "compared")
+    read = likely(docs, used, "doc_id").select("text").mapInArrow(_sets(width), "node long, shingles binary")
+    sets = stored(read.join(used.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     def confirmed(some: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(side)) for end, side in (("a", "left"), ("b", "right")))
@@ -187,8 +207,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     best = stored(ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct(), "best")
     links = confirmed(best)
     groups = components(links)
-    grouped = texts.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group"))
-    apart = candidates(grouped, similarity).join(best, ["a", "b"], "left_anti")
+    grouped = used.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group"))
+    apart = candidates(grouped, similarity, PARTNERS).join(best, ["a", "b"], "left_anti")
     groups = components(links.unionAll(confirmed(apart)))
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))

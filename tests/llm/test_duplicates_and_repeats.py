@@ -46,6 +46,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert {(x["doc_id"], x["n_shingles"], x["component_id"], x["kept"]) for x in found} == {(k, len(s), group[k], group[k] == k) for k, s in sets.items()}
 
 
+def test_likely_rows_hold_all_wanted_ones(spark):
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id) AS doc_id", "id AS place")
+    wanted = rows.where("place % 50 = 7")
+    found = near_duplicates.likely(rows, wanted, "doc_id")
+    assert found.columns == ["doc_id", "place"]
+    places = {x["place"] for x in found.collect()}
+    assert {x["place"] for x in wanted.collect()} <= places and len(places) < 200
+    assert near_duplicates.likely(rows, wanted.limit(0), "doc_id").count() == 0
+
+
 def test_repeated_strings_match_brute_force(docs):
     seen, want = {}, {}
     for k, text in sorted({x["doc_id"]: x["text"] for x in docs.collect()}.items()):

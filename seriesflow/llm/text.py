@@ -36,6 +36,7 @@ def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
         ends.append((start, batch.num_rows))
     for first, last in ends:
         yield batch.slice(first, last - first)
+    pa.default_memory_pool().release_unused()  # Spark keeps its Python workers, and they what they once used
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,8 +17,10 @@ from seriesflow.session import ship_package, stored
 HASHES, STEP = 96, 6
 #: Neighbours on either side that a text is compared with in each order.
 REACH = 24
-#: Partners of each text that are checked in each order of the second search, between groups.
-PARTNERS = 3
+#: Bands of the signature for the search between groups. Texts that share 0.8 of their shingles share no band with a chance of 1e-10.
+BANDS = 32
+#: Texts with one band in common that a task compares with as many others; more are dealt out in parts.
+PART = 2048
 #: Size of the filter that keeps texts without candidates out of the second reading: 2 MB of bits.
 FILTER_BITS = 24
 _FACTORS = np.random.default_rng(2).integers(1 << 31, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -66,42 +68,41 @@ def _signed(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
     return run
 
 
-def _neighbours(least: int, edges: bool, partners: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Each row's likeliest ``partners`` among its neighbours of other groups in a sorted partition, if their signatures agree in ``least`` hashes.
+def _neighbours(least: int, edges: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each row's likeliest partner among its neighbours in a sorted partition, if their signatures agree in ``least`` hashes.
 
-    With ``edges``, also the first and last rows of the partition (group in ``b``).
+    With ``edges``, also the first and last rows of the partition (without ``b``).
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, rows, first = np.zeros((0, HASHES + 1), np.uint8), np.zeros((2, 0), np.int64), True
+        keys, rows, first = np.zeros((0, HASHES + 1), np.uint8), np.zeros(0, np.int64), True
 
         def ends(k: np.ndarray, of: np.ndarray) -> pa.RecordBatch:
-            return pa.record_batch([pa.array(of[0]), pa.array(of[1]), pa.nulls(len(k), pa.int32()), pa.array([x.tobytes() for x in k], pa.binary())], ["a", "b", "agree", "key"])
+            return pa.record_batch([pa.array(of), pa.nulls(len(k), pa.int64()), pa.nulls(len(k), pa.int32()), pa.array([x.tobytes() for x in k], pa.binary())], ["a", "b", "agree", "key"])
 
         for batch in batches:
             flat, offsets = utf8_bytes(batch.column("key"))
-            new, more = flat.reshape(len(offsets) - 1, HASHES + 1), np.array([batch.column(c).to_numpy() for c in ("node", "group")])
+            new, more = flat.reshape(len(offsets) - 1, HASHES + 1), batch.column("node").to_numpy()
             if edges and first and len(new):
-                yield ends(new[:REACH], more[:, :REACH])
+                yield ends(new[:REACH], more[:REACH])
                 first = False
             old = len(keys)
-            keys, rows = np.concatenate((keys, new)), np.concatenate((rows, more), axis=1)
+            keys, rows = np.concatenate((keys, new)), np.concatenate((rows, more))
             found = [np.zeros((3, 0), np.int64)]
             for step in range(1, min(REACH + 1, len(keys))):
                 start = max(old - step, 0)
                 equal = keys[start : len(keys) - step] == keys[start + step :]
                 agree = equal[:, 1:].sum(1, dtype=np.int64)
-                near = start + np.flatnonzero(equal[:, 0] & (agree >= least) & (rows[1, start : len(keys) - step] != rows[1, start + step :]))
+                near = start + np.flatnonzero(equal[:, 0] & (agree >= least))
                 found.append(np.array([near, near + step, agree[near - start]]))
             one, two, agree = np.concatenate(found, axis=1)
             row, pair = np.concatenate((one, two)), np.tile(np.arange(len(one)), 2)
             order = np.lexsort((-agree[pair], row))
-            place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
-            chosen = np.unique(pair[order][place < partners])
+            chosen = np.unique(pair[order][np.unique(row[order], return_index=True)[1]])
             one, two, agree = one[chosen], two[chosen], agree[chosen]
-            a, b = rows[0, one], rows[0, two]
+            a, b = rows[one], rows[two]
             yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree.astype(np.int32)), pa.nulls(len(a), pa.binary())], ["a", "b", "agree", "key"])
-            keys, rows = keys[-REACH:], rows[:, -REACH:]
+            keys, rows = keys[-REACH:], rows[-REACH:]
         if edges and len(keys):
             yield ends(keys, rows)
 
@@ -114,10 +115,10 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(column.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def candidates(texts: DataFrame, similarity: float, partners: int = 1) -> DataFrame:
-    """Pairs of texts (``a`` < ``b``) of different groups: in each of the sorted signature orders, every text with its likeliest ``partners`` nearby.
+def candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of texts (``a`` < ``b``): in each of the sorted signature orders, every text with its likeliest partner nearby.
 
-    ``texts`` has ``node``, ``group`` and ``signature``. In a crowded region the neighbours of a text share long prefixes with it, in
+    ``texts`` has ``node`` and ``signature``. In a crowded region the neighbours of a text share long prefixes with it, in
     an empty one short ones: the depth adapts to the region. A range sort deals
     out each order, so no region has to fit in one task; rows at the edges of the partitions
     are compared in a second, small pass.
@@ -125,14 +126,76 @@ def candidates(texts: DataFrame, similarity: float, partners: int = 1) -> DataFr
     least = int(HASHES * (similarity - 0.15))
     tree = F.explode(F.sequence(F.lit(0), F.lit(HASHES // STEP - 1))).alias("tree")
     key = F.expr(f"unhex(lpad(hex(tree), 2, '0')) || substring(signature, tree * {STEP} + 1) || substring(signature, 1, tree * {STEP})").alias("key")
-    rows = texts.select("node", "group", "signature", tree).select("node", "group", key)
+    rows = texts.select("node", "signature", tree).select("node", key)
     schema = "a long, b long, agree int, key binary"
-    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, True, partners), schema), "neighbours")
-    edges = pairs.where("key is not null").select(F.col("a").alias("node"), F.col("b").alias("group"), "key").distinct()
-    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, False, partners), schema)
+    pairs = stored(rows.repartitionByRange("key", "node").sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, True), schema), "neighbours")
+    edges = pairs.where("key is not null").select(F.col("a").alias("node"), "key").distinct()
+    across = edges.repartition(F.substring("key", 1, 1)).sortWithinPartitions("key", "node").mapInArrow(_neighbours(least, False), schema)
     return stored(pairs.where("key is null").unionAll(across).where("a != b").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
 
+def _between(least: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """All pairs of a cell's rows of different groups that sizes and signatures allow, each in the first band that it shares.
+
+    Rows come sorted by cell and group.
+    """
+
+    def compared(rows: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
+        cell, group, node, size, band, part, inner = rows
+        end = np.searchsorted(cell, cell, side="right")
+        new = np.append(np.flatnonzero((cell[1:] != cell[:-1]) | (group[1:] != group[:-1])) + 1, len(cell))
+        two = new[np.searchsorted(new, np.arange(len(cell)), side="right")]  # the next group's first row
+        one = np.flatnonzero(two < end)
+        two = two[one]
+        while len(one):
+            near = 100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])
+            near &= (inner[one] == 1) | (part[one] != part[two])
+            x, y = one[near], two[near]
+            equal = keys[x] == keys[y]
+            agree = equal.sum(1, dtype=np.int64)
+            enough = np.flatnonzero(agree >= least)
+            first = equal[enough].reshape(len(enough), BANDS, HASHES // BANDS).all(2).argmax(1)
+            enough = enough[first == band[x[enough]]]
+            if len(enough):
+                a, b = node[x[enough]], node[y[enough]]
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree[enough].astype(np.int32))], ["a", "b", "agree"])
+            two = two + 1
+            on = two < end[one]
+            one, two = one[on], two[on]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, keys = np.zeros((7, 0), np.int64), np.zeros((0, HASHES), np.uint8)
+        for batch in batches:
+            more = np.array([batch.column(c).to_numpy() for c in ("cell", "group", "node", "n_shingles", "band", "part", "inner")])
+            rows, keys = np.concatenate((rows, more), axis=1), np.concatenate((keys, utf8_bytes(batch.column("signature"))[0].reshape(-1, HASHES)))
+            whole = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0  # the last cell may go on
+            yield from compared(rows[:, :whole], keys[:whole])
+            rows, keys = rows[:, whole:], keys[whole:]
+        yield from compared(rows, keys)
+
+    return run
+
+
+def between_groups(texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts (``a`` < ``b``) of different groups that may share ``similarity`` of their shingles, however crowded their region is.
+
+    ``texts`` has ``node``, ``group``, ``n_shingles`` and ``signature``. Texts are compared if they have a band of the signature
+    in common. A band with many texts is cut into parts, and each two parts meet in a cell of their own.
+    """
+    width = HASHES // BANDS
+    band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
+    bands = texts.select("node", "group", "signature", band).select("node", "group", "band", F.expr(f"xxhash64(band, substring(signature, band * {width} + 1, {width}))").alias("key"))
+    shared = bands.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    shared = stored(shared.select("key", F.ceil(F.col("n") / PART).alias("parts")), "bands")
+    rows = bands.join(shared, "key").withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    cell = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell")
+    rows = rows.select(cell, "group", "node", F.col("band").cast("long").alias("band"), "part", (F.col("part") == F.col("other")).cast("long").alias("inner"))
+    rows = rows.join(texts.select("node", "n_shingles", "signature"), "node")
+    found = rows.repartition("cell").sortWithinPartitions("cell", "group").mapInArrow(_between(int(HASHES * (similarity - 0.15)), round(100 * similarity)), "a long, b long, agree int")
+    return stored(found, "between")
+
+
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for whole in batches for b in blocks(whole, "text")):
@@ -187,29 +250,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
 
     Texts with equal sets become one node first, so copies cost one row each.
     Each node's likeliest partner is checked on the full sets (as 32-bit
-    hashes) first; then nodes that have any candidate are put in order again, for pairs that would still join two groups.
+    hashes) first, which joins most groups; then every pair that could still join two groups.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = stored(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, node long, signature binary"), "signatures")
-    texts = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("signature").alias("signature")), "texts")
+    texts = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature")), "texts")
 
-    pairs = candidates(texts.withColumn("group", F.col("node")), similarity)
-    used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts, "node"), "compared")
-    read = likely(docs, used, "doc_id").select("text").mapInArrow(_sets(width), "node long, shingles binary")
-    sets = stored(read.join(used.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
+    def sets_of(pairs: DataFrame) -> DataFrame:
+        used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", "doc_id"), "node"), "compared")
+        read = likely(docs, used, "doc_id").select("text").mapInArrow(_sets(width), "node long, shingles binary")
+        return stored(read.join(used.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
-    def confirmed(some: DataFrame) -> DataFrame:
+    def confirmed(some: DataFrame, sets: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(side)) for end, side in (("a", "left"), ("b", "right")))
         return stored(some.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_confirmed(similarity), "a long, b long"), "links")
 
-    ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
-    best = stored(ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct(), "best")
-    links = confirmed(best)
+    def likeliest(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
+        return stored(ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct(), "best")
+
+    best = likeliest(candidates(texts, similarity))
+    links = confirmed(best, sets_of(best))
+    groups = components(links)
+    grouped = texts.join(groups, "node", "left").select("node", "n_shingles", "signature", F.coalesce("component", "node").alias("group"))
+    apart = between_groups(stored(grouped, "grouped"), similarity).join(best, ["a", "b"], "left_anti")
+    sets = sets_of(apart)
+    best = likeliest(apart)
+    links = links.unionAll(confirmed(best, sets))
     groups = components(links)
-    grouped = used.join(groups, "node", "left").select("node", "signature", F.coalesce("component", "node").alias("group"))
-    apart = candidates(grouped, similarity, PARTNERS).join(best, ["a", "b"], "left_anti")
-    groups = components(links.unionAll(confirmed(apart)))
+    for end in ("a", "b"):
+        apart = apart.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    apart = apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).join(best, ["a", "b"], "left_anti")
+    groups = components(links.unionAll(confirmed(apart, sets)))
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

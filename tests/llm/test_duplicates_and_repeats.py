@@ -104,3 +104,11 @@ def test_empty_tables(spark):
     assert repeated_text.without_repeats(none).collect() == []
     assert decontamination.contamination(none, items).collect() == []
     assert [x["n_words"] for x in decontamination.contamination(some, items).collect()] == [3]
+
+
+def test_links_in_a_crowded_region_are_found(spark):
+    """All texts share 88 of 100 words (0.786 of any two), and each pair of neighbours one more (0.802)."""
+    common = [f"c{k}" for k in range(88)]
+    rows = [(k, " ".join([*common, f"p{k // 2}", *(f"o{k}x{i}" for i in range(11))])) for k in range(400)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
+    assert {x["doc_id"]: x["component_id"] for x in found} == {k: k // 2 * 2 for k in range(400)}

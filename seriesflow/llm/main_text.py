@@ -19,8 +19,8 @@ NOISE = frozenset("head nav footer aside form script style noscript template svg
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var img br wbr".split())
-#: What pages call the parts around their content, as a word of an id, class or role.
-NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|complementary|comments?|replies|disqus|respond|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|toolbar|pager|pagination|skip)(?=$|[\s_-])", re.I)
+#: What pages call the parts around their content, as a word of an id, class or role; "has-sidebar" says something about the content.
+NAMES = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|complementary|comments?|replies|disqus|respond|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|toolbar|pager|pagination|skip)(?=$|[\s_-])", re.I)
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"(?:^|\s)(?:id|class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=$|[\s=/])|display\s*:\s*none", re.I)
@@ -35,19 +35,22 @@ def text_blocks(page: str) -> list[Block]:
 
     A branch is the path of block elements with their classes. What lies in NOISE elements, or in elements
     named like the parts around the content, is left out. If the page has an article or main element, only text in it counts.
+    An article in such a part (a comment, a teaser) is left out too, unless it is the page's own: no article lies elsewhere, and it has more text than what does.
     """
-    blocks: list[tuple[str, str, bool, bool]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, branch, is noise, is in the main part
+    blocks: list[tuple[str, str, bool, bool, int]] = []
+    stack: list[tuple[str, str, bool, bool, int]] = [("", "", False, False, 0)]  # tag, branch, is noise, is in the main part, number of the article that lies in noise
+    wrapped: Counter[int] = Counter({0: 0})  # characters in each of these articles, and outside them (0)
     parts: list[str] = []
     at = 0
 
     def close() -> None:
         if parts:
-            _, branch, noise, main = next(x for x in reversed(stack) if x[0] not in INLINE)
+            _, branch, noise, main, within = next(x for x in reversed(stack) if x[0] not in INLINE)
             text = " ".join(html.unescape("".join(parts)).split())
             parts.clear()
             if text and not noise:
-                blocks.append((branch, text, main and re.fullmatch(r".*/(?:article|main)[^/]*/(?:p|h[1-6])", branch) is not None, main))
+                blocks.append((branch, text, main and re.fullmatch(r".*/(?:article|main)[^/]*/(?:p|h[1-6])", branch) is not None, main, within))
+                wrapped[within] += len(text)
 
     while at < len(page):
         tag = TOKEN.search(page, at)
@@ -87,12 +90,21 @@ def text_blocks(page: str) -> list[Block]:
             shut = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = shut.end() if shut else len(page)
             continue
-        _, branch, noise, main = stack[-1]
+        _, branch, noise, main, within = stack[-1]
         called = " ".join(filter(None, (x for found in ATTRIBUTE.findall(tag[3]) for x in found))) if tag[3] else ""
-        main = main or name in ("article", "main") or called.lower() == "main"
+        article = name in ("article", "main") or called.lower() == "main"
+        if article and noise:
+            noise, within = False, len(wrapped)
+            wrapped[within] = 0
+        main = main or article
         noise = noise or name in NOISE or name == "header" and not main or bool(called and name not in ("html", "body", "article", "main") and NAMES.search(called)) or bool(tag[3] and HIDDEN.search(tag[3]))
-        stack.append((name, branch if name in INLINE else f"{branch}/{name}.{called}" if called else f"{branch}/{name}", noise, main))
+        stack.append((name, branch if name in INLINE else f"{branch}/{name}.{called}" if called else f"{branch}/{name}", noise, main, within))
     close()
+    outside = wrapped.pop(0)
+    own = max(wrapped, key=wrapped.__getitem__, default=0)
+    if own and (wrapped[own] <= outside or any(re.search(r"/article(?=[./])", x[0]) for x in blocks if not x[4])):
+        own = 0
+    blocks = [x for x in blocks if x[4] in (0, own)]
     inside = any(x[3] for x in blocks)
     return [x[:3] for x in blocks if x[3] or not inside]
 

@@ -38,6 +38,16 @@ def test_main_text_drops_what_surrounds_the_article(spark):
     assert found[9] == found[10] == "" and found[11] == "plain < text"
 
 
+def test_wrappers_do_not_take_the_article_with_them():
+    article = "<article><h1>Title</h1><p>The text of the page</p></article>"
+    texts = lambda page: [text for _, text, _ in main_text.text_blocks(page)]
+    for tag in ('div class="has-sidebar"', 'div class="page no-sidebar"', "form", 'div id="widget"'):
+        assert texts(f"<body><p>Top</p><{tag}><nav>Home</nav>{article}<p>Below</p></{tag.split()[0]}></body>") == ["Title", "The text of the page"]
+    comment = '<section id="comments"><article><p>A comment that is longer than the whole text of the page</p></article></section>'
+    assert texts(f"<body>{article}{comment}</body>") == ["Title", "The text of the page"]
+    assert texts('<div class="has-sidebar"><p>No article</p><div class="sidebar">Side</div></div>') == ["No article"]
+
+
 def test_quality_tells_target_from_junk(spark):
     pick = random.Random(1)
     text = lambda bad: " ".join(f"{pick.choice('abcdefgh')}{pick.choice('klmnop')}on" + ("###" if bad and k % 3 == 0 else "") for k in range(60))

@@ -114,25 +114,31 @@ def _hash(text: str) -> int:
 
 
 def _tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many pages of each host have each text in each branch, merged within a batch."""
+    """Each page's texts by branch (as hashes), and a hash of all its texts; copies within a batch give one row."""
     for batch in batches:
-        nodes: Counter[tuple[str, int, int]] = Counter()
+        trees: dict[tuple[str, int], list[tuple[int, int]]] = {}
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             branches: dict[str, list[str]] = {}
-            for branch, text, content in text_blocks(page or ""):
+            blocks = text_blocks(page or "")
+            for branch, text, content in blocks:
                 if not content:
                     branches.setdefault(branch, []).append(text)
-            nodes.update((host, _hash(branch), _hash("\n".join(texts))) for branch, texts in branches.items())
-        hosts, branches, texts = zip(*nodes, strict=True) if nodes else ((), (), ())
-        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(branches, pa.int64()), pa.array(texts, pa.int64()), pa.array(nodes.values(), pa.int64())], ["host", "branch", "text", "pages"])
+            if branches:
+                nodes = sorted((_hash(branch), _hash("\n".join(texts))) for branch, texts in branches.items())
+                copy = host, _hash("\n".join(text for _, text, _ in blocks))
+                trees[copy] = min(trees.get(copy, nodes), nodes)
+        hosts, copies = zip(*trees, strict=True) if trees else ((), ())
+        nodes = [[{"branch": branch, "text": text} for branch, text in tree] for tree in trees.values()]
+        yield pa.record_batch([pa.array(hosts, pa.string()), pa.array(copies, pa.int64()), pa.array(nodes, pa.list_(pa.struct({"branch": pa.int64(), "text": pa.int64()})))], ["host", "copy", "nodes"])
 
 
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """For each ``host``, the ``branches`` (hashes) whose content hardly varies between its pages.
 
-    A branch's importance is the entropy of its texts over the host's pages, as a share of the highest possible.
+    A branch's importance is the entropy of its texts over the host's pages, as a share of the highest possible. Pages with the same texts count once.
     """
-    counts = pages.mapInArrow(_tree, "host string, branch long, text long, pages long").groupBy("host", "branch", "text").agg(F.sum("pages").alias("n"))
+    trees = pages.mapInArrow(_tree, "host string, copy long, nodes array<struct<branch: long, text: long>>").groupBy("host", "copy").agg(F.min("nodes").alias("nodes"))
+    counts = trees.select("host", F.explode("nodes").alias("node")).groupBy("host", "node.branch", "node.text").agg(F.count("*").alias("n"))
     sums = counts.groupBy("host", "branch").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("same"))
     importance = (F.log("n") - F.col("same") / F.col("n")) / F.log("n")
     return sums.where(F.col("n") >= LEAST_PAGES).where(importance < LEAST_IMPORTANCE).groupBy("host").agg(F.collect_list("branch").alias("branches"))

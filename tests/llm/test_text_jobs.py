@@ -48,6 +48,14 @@ def test_wrappers_do_not_take_the_article_with_them():
     assert texts('<div class="has-sidebar"><p>No article</p><div class="sidebar">Side</div></div>') == ["No article"]
 
 
+def test_copies_of_a_page_do_not_make_its_text_unimportant(spark):
+    page = "<article><h1>Title {0}</h1><ul><li>Item {0}</ul></article>"
+    pages = [(k, f"http://h.example/{k}", page.format(max(k, 30))) for k in range(40)]  # 31 copies and 9 others
+    pages += [(k, f"http://copies.example/{k}", page.format(0)) for k in range(40, 46)]
+    found = {x["page_id"]: x["text"] for x in main_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert found == {k: "Title {0}\n\nItem {0}".format(max(k, 30) if k < 40 else 0) for k in range(46)}
+
+
 def test_quality_tells_target_from_junk(spark):
     pick = random.Random(1)
     text = lambda bad: " ".join(f"{pick.choice('abcdefgh')}{pick.choice('klmnop')}on" + ("###" if bad and k % 3 == 0 else "") for k in range(60))

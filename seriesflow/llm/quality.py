@@ -37,13 +37,15 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each class: n-gram occurrences and documents that have the n-gram; bucket BUCKETS counts words and documents."""
-    total = np.zeros((3, 2, BUCKETS + 1), np.int64)
+    """For labelled target, junk and toxic texts, and for all texts: n-gram occurrences and documents that have the n-gram; bucket BUCKETS counts words and documents."""
+    total = np.zeros((4, 2, BUCKETS + 1), np.int64)
     for batch in (b for whole in batches for b in blocks(whole, "text")):
         buckets, row, words = ngrams(batch.column("text"))
         once = np.unique(row * BUCKETS + buckets)
-        junk, toxic = batch.column("junk").to_numpy(zero_copy_only=False), batch.column("toxic").to_numpy(zero_copy_only=False)
-        for k, of in enumerate((~junk & ~toxic, junk, toxic & ~junk)):
+        labelled, junk, toxic = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("labelled", "junk", "toxic"))
+        for k, of in enumerate((labelled & ~junk & ~toxic, junk, toxic & ~junk, np.ones(len(words), bool))):
+            if not of.any():
+                continue
             total[k, 0, :BUCKETS] += np.bincount(buckets[of[row]], minlength=BUCKETS)
             total[k, 1, :BUCKETS] += np.bincount((once % BUCKETS)[of[once // BUCKETS]], minlength=BUCKETS)
             total[k, :, BUCKETS] += words[of].sum(), of.sum()
@@ -52,37 +54,43 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000, certain: float = 5.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Log ratios of the target's n-gram rates to those of each kind of unwanted raw text, what each word adds, and how much commoner target texts are.
+    """Log ratios of the target's n-gram rates to those of junk, toxic and raw text, what each word adds, and how much commoner target texts are.
 
-    Target texts have quality 1 and toxic 0; unwanted ones quality 0, or else toxic 1. The fit uses ``most_labels`` rows of ``labels`` at
-    most, chosen by a hash of doc_id. An n-gram counts if unwanted documents have it more
-    often than chance allows (``certain`` standard deviations); for all others the models agree. Rows
+    Raw text is all of ``docs``, so that junk of a kind that no label shows counts too. Target texts have quality 1 and toxic 0; unwanted
+    ones quality 0, or else toxic 1. These models use ``most_labels`` rows of ``labels`` at
+    most, chosen by a hash of doc_id. An n-gram counts if the other texts have it more
+    often than chance allows (``certain`` standard deviations); for all others the models agree. Labels
     without doc_id or with both labels null are left out.
     """
     ship_package(docs.sparkSession)
     few = labels.where("doc_id is not null and (quality is not null or toxic is not null)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
-    few = few.select("doc_id", F.coalesce(F.col("quality") == 0, F.lit(False)).alias("junk"), F.coalesce(F.col("toxic") == 1, F.lit(False)).alias("toxic"))
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(few), "doc_id")
+    few = few.groupBy("doc_id").agg(F.max(F.coalesce(F.col("quality") == 0, F.lit(False))).alias("junk"), F.max(F.coalesce(F.col("toxic") == 1, F.lit(False))).alias("toxic"))
+    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(few), "doc_id", "left")
+    rows = rows.select("text", F.col("junk").isNotNull().alias("labelled"), *(F.coalesce(c, F.lit(False)).alias(c) for c in ("junk", "toxic")))
     counts = rows.mapInArrow(_counted, "kind int, bucket int, n long, documents long").groupBy("kind", "bucket").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")).toArrow()
-    n = np.zeros((3, 2, BUCKETS + 1))
+    n = np.zeros((4, 2, BUCKETS + 1))
     for k, name in enumerate(("n", "documents")):
         n[counts["kind"].to_numpy(), k, counts["bucket"].to_numpy()] = counts[name].to_numpy()
-    ratios, rest, prior = np.zeros((BUCKETS, 2), np.float32), np.zeros(2), np.zeros(2)
+    ratios, rest, prior = np.zeros((BUCKETS, 3), np.float32), np.zeros(3), np.zeros(3)
     clean, clean_words = n[0, :, :BUCKETS], max(n[0, 0, BUCKETS], 1)
-    for k in (1, 2):
+    for k in (1, 2, 3):
         bad, words = n[k, :, :BUCKETS], max(n[k, 0, BUCKETS], 1)
-        expected = (clean[1] + bad[1]) * n[k, 1, BUCKETS] / max(n[0, 1, BUCKETS] + n[k, 1, BUCKETS], 1)
-        marks = (bad[1] - expected) / np.sqrt(expected + 0.5) > certain
+        share = n[k, 1, BUCKETS] / max(n[0, 1, BUCKETS] + n[k, 1, BUCKETS], 1)
+        expected = (clean[1] + bad[1]) * share
+        spread = expected * (1 - share) if k == 3 else expected  # raw texts far outnumber target ones, whose few documents set the chance
+        marks = (bad[1] - expected) / np.sqrt(spread + 0.5) > certain
         clean_rate, bad_rate = (clean[0] + 0.1) / clean_words, (bad[0] + 0.1) / words
         marks &= bad_rate > clean_rate
         ratios[marks, k - 1] = np.maximum(np.log(clean_rate / bad_rate), -6)[marks]
         prior[k - 1] = np.log((n[0, 1, BUCKETS] + 1) / (n[k, 1, BUCKETS] + 1))
         rest[k - 1] = OPEN * (bad_rate - clean_rate)[marks].sum()
+    # Raw text holds the target texts too: one is likelier target than not if its weight is over 1 / (2 * their share).
+    prior[2] = np.log(2 * (n[0, 1, BUCKETS] + 1) / (n[:3, 1, BUCKETS].sum() + 1))
     return ratios, rest, prior
 
 
 def importance(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every row: the log ratio of target to raw text, raw text being whichever unwanted kind fits best.
+    """``doc_id`` and ``log_weight`` of every row: the log ratio of target to raw text, raw text being all texts or an unwanted kind, whichever fits best.
 
     Null, empty and wordless texts have the weight of the classes' shares alone, as nothing speaks against them.
     """
@@ -92,8 +100,8 @@ def importance(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray]
         ratios, rest, prior = shared.value
         for batch in (b for whole in batches for b in blocks(whole, "text")):
             buckets, row, words = ngrams(batch.column("text"))
-            sums = [np.bincount(row, weights=ratios[buckets, k], minlength=len(words)) + words * rest[k] + prior[k] for k in (0, 1)]
-            yield pa.record_batch([batch.column("doc_id"), pa.array(np.minimum(*sums))], ["doc_id", "log_weight"])
+            sums = [np.bincount(row, weights=ratios[buckets, k], minlength=len(words)) + words * rest[k] + prior[k] for k in range(3)]
+            yield pa.record_batch([batch.column("doc_id"), pa.array(np.min(sums, axis=0))], ["doc_id", "log_weight"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, log_weight double")
 

@@ -67,6 +67,15 @@ def test_quality_tells_target_from_junk(spark):
     assert quality.resampled(docs.limit(0), labels.limit(0)).collect() == []
 
 
+def test_quality_rejects_junk_that_no_label_shows(spark):
+    pick = random.Random(4)
+    mark = lambda k: "" if k % 3 else "###" if k < 400 else "@@@"
+    docs = spark.createDataFrame([(k, " ".join(pick.choice("abcdefgh") + pick.choice("klmnop") + "on" + mark(k) * (i % 3 == 0) for i in range(60))) for k in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 3 > 0), 0) for k in range(400)], "doc_id long, quality int, toxic int")
+    kept = {x["doc_id"]: x["kept"] for x in quality.resampled(docs, labels).collect()}
+    assert sum(kept[k] == (k % 3 > 0) for k in range(400, 1000)) >= 590
+
+
 def test_kth_largest(spark):
     values = [1.0] * 50 + [2.5, -7.0, 1e9]
     rows = spark.createDataFrame([(x,) for x in values], "x double")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seriesflow.llm import decontamination, language, lengths, main_text, mixing, near_duplicates, nearest, personal_data, quality, repeated_text
+from seriesflow.llm import decontamination, language, lengths, main_text, mixing, near_duplicates, nearest, neighbours, personal_data, quality, repeated_text
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -64,3 +64,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
     """Where each document holds personal data."""
     return personal_data.personal_spans(_table(spark, tables, "documents"))
+
+
+def near_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """For every hundredth embedding, the ten others nearest to it, found along space-filling curves."""
+    vectors = _table(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(vectors, F.col("id") % 100 == 0).select("query_id", "rank", F.col("id").alias("vec_id"), "score")

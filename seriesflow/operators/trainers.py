@@ -8,6 +8,9 @@ Two kinds of trainer are accepted:
 * anything else (a class) is built from the keyword arguments alone and
   its ``train()`` called; it loads its own data and may run Spark jobs.
 
+A split is an iterable of ``(inputs, labels)`` batches, read as they arrive from Spark, so a trainer's task never holds the
+data. A ``SharedTrainer`` is a class that many tasks can run at once (see ``operators.feeding``).
+
 A result is a ``TrainingResult`` or a dict with a string ``model_dir`` and
 JSON-serialisable ``metrics`` (``{split: {metric: number}}``); anything
 else is an error.
@@ -18,6 +21,7 @@ from __future__ import annotations
 import datetime as dt
 import inspect
 import json
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, is_dataclass
 from typing import Any
 
@@ -37,6 +41,22 @@ class BaseTrainer:
         raise NotImplementedError
 
 
+class SharedTrainer(BaseTrainer):
+    """A trainer that many tasks share: each learns from batches of its own, and what they learned is merged.
+
+    It is built from the keyword arguments and copied to the tasks; what ``learn`` returns has to be picklable.
+    """
+
+    def learn(self, ds: Iterable) -> Any:
+        raise NotImplementedError
+
+    def merge(self, one: Any, other: Any) -> Any:
+        raise NotImplementedError
+
+    def result(self, learned: Any) -> TrainingResult | dict:
+        raise NotImplementedError
+
+
 def check_result(result: Any) -> dict:
     """The result as a dict with ``model_dir`` and ``metrics``; raises on a malformed result."""
     if is_dataclass(result) and not isinstance(result, type):
@@ -70,34 +90,37 @@ def flatten_metrics(metrics: dict) -> list[tuple[str, str, float]]:
     return [(s, m, float(v)) for s, ms in metrics.items() for m, v in ms.items()]
 
 
-def _scores(y: np.ndarray, p: np.ndarray) -> dict:
-    e = y - p
-    sse = float(np.sum(e * e))
-    sst = float(np.sum((y - y.mean()) ** 2)) if len(y) else 0.0
-    with np.errstate(divide="ignore", invalid="ignore"):
-        mape = float(100 * np.mean(np.abs(e / (y + 1e-12)))) if len(y) else float("nan")
-    rmse = float(np.sqrt(np.mean(e * e))) if len(y) else float("nan")
-    return {"r2": 1 - sse / (sst + 1e-12), "mape": mape, "nrmse": rmse}
+def _batches(split) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for x, y in [split] if isinstance(split, tuple) else split:
+        yield x[:, -1].astype(np.float64), y.astype(np.float64)
+
+
+def _scores(split, a: float, b: float) -> dict | None:
+    """R2, MAPE and RMSE of ``a * x_last + b`` over all batches of a split; None without rows."""
+    n, sse, mean, sst, share = 0, 0.0, 0.0, 0.0, 0.0
+    for x, y in _batches(split):
+        if len(y):
+            e, m, before = y - a * x - b, y.mean(), mean
+            mean += (m - before) * len(y) / (n + len(y))
+            sst += ((y - m) ** 2).sum() + (m - before) * (m - mean) * len(y)
+            n, sse, share = n + len(y), sse + (e * e).sum(), share + np.abs(e / (y + 1e-12)).sum()
+    return {"r2": float(1 - sse / (sst + 1e-12)), "mape": float(100 * share / n), "nrmse": float(np.sqrt(sse / n))} if n else None
 
 
 def least_squares_last_value(ds, val_ds=None, test_ds=None, model_root: str = "models", **_):
     """A closed-form trainer: least squares ``y = a * x_last + b`` on the train windows.
 
-    ``ds``, ``val_ds`` and ``test_ds`` are ``(x, y)`` pairs of scaled windows.
-    Scores are in scaled units, where NRMSE equals RMSE.
+    Each split is an ``(x, y)`` pair of scaled windows or an iterable of such batches; ``ds`` is read
+    twice, to fit and to score. Scores are in scaled units, where NRMSE equals RMSE.
     """
-    x, y = ds
-    last = x[:, -1].astype(np.float64)
-    yy = y.astype(np.float64)
-    if len(yy) > 1 and np.var(last) > 0:
-        a = float(np.cov(last, yy, bias=True)[0, 1] / np.var(last))
-    else:
-        a = 0.0
-    b = float(yy.mean() - a * last.mean()) if len(yy) else 0.0
-    out = {}
-    for name, split in (("train", ds), ("val", val_ds), ("test", test_ds)):
-        if split is not None and len(split[1]):
-            px = a * split[0][:, -1] + b
-            out[name] = _scores(split[1].astype(np.float64), px)
+    sums = np.zeros(5)
+    for x, y in _batches(ds):
+        sums += len(y), x.sum(), y.sum(), (x * x).sum(), (x * y).sum()
+    n, sx, sy, sxx, sxy = sums
+    spread = n * sxx - sx * sx
+    a = (n * sxy - sx * sy) / spread if n > 1 and spread > 1e-12 * n * sxx else 0.0
+    b = (sy - a * sx) / n if n else 0.0
+    splits = {"train": ds, "val": val_ds, "test": test_ds}
+    scores = {name: found for name, split in splits.items() if split is not None and (found := _scores(split, a, b))}
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
-    return TrainingResult(f"{model_root}/least_squares_{stamp}", out)
+    return TrainingResult(f"{model_root}/least_squares_{stamp}", scores)

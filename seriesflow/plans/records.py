@@ -8,13 +8,15 @@ the ``tfrecord`` source.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesflow.operators import features, metrics, series, windows
 from seriesflow.plans.preparation import BAR_SERIES_SQL, KEYS, TIME_STEP, VAL_FRACTION, bars, positioned
-from seriesflow.session import scratch_path
+from seriesflow.session import scratch_path, stored
 from seriesflow.sources.tables import read_table
 from seriesflow.sources.tfrecord import datasource, payloads
 
@@ -44,17 +46,17 @@ def read_shards(
 ) -> DataFrame:
     """Records of the intact stored files under ``schema``; damaged files optionally written to quarantine."""
     files = shards(spark, root)
-    if quarantine_folder is not None:
-        bad = payloads.verify_payloads(files).where(F.col("status") != "ok")
-        bad.select("shard_id", F.col("status").alias("reason"), "good").write.mode(
-            "errorifexists"
-        ).parquet(quarantine_folder)
-    return payloads.read_payloads(files, schema)
+    if quarantine_folder is None:
+        return payloads.read_payloads(files, schema)
+    found = stored(payloads.read_payloads(files, schema, with_damaged=True), "records")
+    bad = found.where(F.col("status").isNotNull())
+    bad.select("shard_id", F.col("status").alias("reason"), "good").write.mode("errorifexists").parquet(quarantine_folder)
+    return found.where(F.col("status").isNull()).drop("good", "status")
 
 
-def records_read(spark: SparkSession, root: str) -> DataFrame:
+def records_read(spark: SparkSession, root: str, quarantine_folder: str | None = None) -> DataFrame:
     """Every record of the intact stored files with the declared features; damaged files quarantined."""
-    rows = read_shards(spark, root, SHARD_FEATURES, scratch_path(spark, "record-quarantine"))
+    rows = read_shards(spark, root, SHARD_FEATURES, quarantine_folder or scratch_path(spark, "record-quarantine"))
     return rows.select(
         "shard_id", "idx", "asset", "bin_size", "bin_ts", F.col("Close").alias("close"), "volume"
     )
@@ -71,12 +73,18 @@ def series_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def concat_shards(spark: SparkSession, root: str) -> DataFrame:
-    """The intact files, in ``shard_id`` order, as one sequence with positions running across files."""
+    """The intact files, in ``shard_id`` order, as one sequence with positions running across files.
+
+    A record's position is its place in its own file plus the number of records in earlier files. Only the
+    counts are summed up in order, first over runs of files and then within each run; records are never sorted.
+    """
     close = T.StructType([T.StructField("Close", T.FloatType())])
-    rows = payloads.read_payloads(shards(spark, root), close)
-    blocks = F.floor(F.col("shard_id") / 1024)
-    pos = series.positions(rows, [], ["shard_id", "idx"], blocks, value_col=None)
-    return pos.select("pos", "shard_id", F.col("Close").alias("value"))
+    rows = stored(payloads.read_payloads(shards(spark, root), close), "records")
+    sizes = rows.groupBy("shard_id").agg(F.count("*").alias("size")).withColumn("_bucket", F.floor(F.col("shard_id") / 1024))
+    runs = series.bucket_offsets(sizes.groupBy("_bucket").agg(F.sum("size").alias("_cnt")), [], with_values=False)
+    earlier = F.sum("size").over(Window.partitionBy("_bucket").orderBy("shard_id")) - F.col("size")
+    before = sizes.join(runs.select("_bucket", "_off"), "_bucket").select("shard_id", (F.col("_off") + earlier).alias("before"))
+    return rows.join(before, "shard_id").select((F.col("before") + F.col("idx")).alias("pos"), "shard_id", F.col("Close").alias("value"))
 
 
 def split_label(df: DataFrame, label: str | None, keep_cols=()) -> DataFrame:
@@ -132,12 +140,13 @@ def write_records(df: DataFrame, folder: str, **options) -> str:
     return folder
 
 
-def read_records(spark: SparkSession, folder: str, schema: T.StructType | str, **options) -> DataFrame:
+def read_records(spark: SparkSession, source: str | list[str], schema: T.StructType | str, **options) -> DataFrame:
+    """The records of a folder or file, or of a list of files in that order."""
     datasource.register(spark)
     r = spark.read.format("tfrecord").schema(schema)
     for k, v in options.items():
         r = r.option(k, str(v))
-    return r.load(folder)
+    return r.load(source) if isinstance(source, str) else r.option("paths", json.dumps(source)).load()
 
 
 def roundtrip(df: DataFrame, schema: T.StructType | str, name: str, **options) -> DataFrame:

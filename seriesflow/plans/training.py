@@ -6,36 +6,18 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seriesflow.models.params import AdamState, to_bytes
 from seriesflow.models.specs import DenseSpec
-from seriesflow.operators import fitting, metrics, series, trainers, windows
+from seriesflow.operators import feeding, metrics, series, trainers
 from seriesflow.plans import records as record_jobs
+from seriesflow.plans.learning import run_stamp_now
 from seriesflow.plans.preparation import KEYS, TEST_START, VAL_FRACTION, bars
-from seriesflow.session import scratch_path, ship_package
-from seriesflow.sources.tfrecord import payloads
-
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("asset", T.StringType()),
-        T.StructField("bin_size", T.StringType()),
-        T.StructField("model_dir", T.StringType()),
-        T.StructField("split", T.StringType()),
-        T.StructField("metric", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
-
-
-def _windows(z: np.ndarray, time_step: int):
-    if len(z) <= time_step:
-        return np.zeros((0, time_step)), np.zeros(0)
-    w = sliding_window_view(z, time_step + 1)
-    return w[:, :-1], w[:, -1]
+from seriesflow.session import scratch_path, stored
+from seriesflow.sources.tfrecord import datasource, payloads
 
 
 def run_per_series(
@@ -47,45 +29,13 @@ def run_per_series(
     test_start: dt.datetime = TEST_START,
     **kwargs,
 ) -> DataFrame:
-    """Call ``trainer`` once per series with its train, validation and test windows.
-
-    Bars before ``test_start`` are the series' train input (scaled by its
-    own bounds, windows split into train and validation), the rest its test
-    input (scaled with the train bounds). Each series is one group: its
-    values (not its windows, which are ``T + 1`` times larger) travel to one
-    task, where windows are views on them. Results are checked and
-    flattened to one row per split and metric.
+    """Call ``trainer`` once per series with its train, validation and test windows (see ``operators.feeding``).
+
+    Bars before ``test_start`` are the series' train input, split into train and validation windows, the rest its test input.
     """
-    ship_package(spark)
-    vals = series.bar_values(bars(spark, root)).select(*KEYS, "bin_ts", "value")
-
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("bin_ts")
-        is_fit = (pdf["bin_ts"] < pd.Timestamp(test_start)).to_numpy()
-        fit_v = pdf["value"].to_numpy()[is_fit]
-        test_v = pdf["value"].to_numpy()[~is_fit]
-        if len(fit_v) == 0:
-            return pd.DataFrame(columns=RESULT_SCHEMA.names)
-        lo, hi = fit_v.min(), fit_v.max()
-        def scale(v):
-            return (v - lo) / ((hi - lo) + 1e-12)
-
-        x, y = _windows(scale(fit_v), time_step)
-        n = len(y)
-        n_val = max(1, int(np.round(n * val_fraction)))
-        n_tr = max(1, n - n_val)
-        ds = (x[:n_tr], y[:n_tr])
-        val = (x[n_tr:], y[n_tr:]) if n > n_tr else None
-        tx, ty = _windows(scale(test_v), time_step)
-        test = (tx, ty) if len(ty) else None
-        res = trainers.check_result(trainers.call_trainer(trainer, ds, val, test, **kwargs))
-        rows = [
-            (pdf["asset"].iloc[0], pdf["bin_size"].iloc[0], res["model_dir"], s, m, v)
-            for s, m, v in trainers.flatten_metrics(res["metrics"])
-        ]
-        return pd.DataFrame(rows, columns=RESULT_SCHEMA.names)
-
-    return vals.groupBy(*KEYS).applyInPandas(fit_one, RESULT_SCHEMA)
+    period = F.col("bin_ts") >= series.wall_clock(test_start)
+    values = stored(series.bar_series(bars(spark, root), {"test": period}).drop("bin_ts", "prev"), "series")
+    return feeding.train_per_series(values, KEYS, trainer, time_step, val_fraction, **kwargs)
 
 
 def trainer_function(spark: SparkSession, root: str) -> DataFrame:
@@ -119,83 +69,74 @@ class LastValueTrainer(trainers.BaseTrainer):
 
 def trainer_class(spark: SparkSession, root: str) -> DataFrame:
     """Build a trainer object from keyword arguments and call ``train()``, which reads its own data."""
-    return trainers.call_trainer(LastValueTrainer, spark=spark, tables=root, time_step=100)
-
-
-def _shuffled_batches(rows: DataFrame, order_cols, batch_size: int, seed: int, buffer: int = 10_000) -> DataFrame:
-    """Global positions by ``order_cols``, a seeded shuffle within blocks of ``buffer``, then ``batch_id``."""
-    pos = series.positions(rows, [], list(order_cols), F.floor(F.col(order_cols[0]) / 1024), value_col=None)
-    pos = pos.withColumn("widx", F.col("pos"))
-    shuffled = windows.epoch_order(pos.withColumn("_k", F.lit("all")), ["_k"], [0], seed, buffer)
-    return pos.join(shuffled.select("pos", "order"), "pos").withColumn(
-        "batch_id", F.floor(F.col("order") / batch_size)
-    )
-
-
-def _batch_chunks(rows: DataFrame, feature_cols, label: str, batch_size: int, batches_per_chunk: int = 8) -> DataFrame:
-    """Chunks of consecutive shuffled batches, rows in shuffled order."""
-    r = rows.select(
-        (F.floor(F.col("batch_id") / batches_per_chunk)).alias("chunk"),
-        "order",
-        F.array(*[F.col(c).cast("double") for c in feature_cols]).alias("_f"),
-        F.col(label).cast("double").alias("_y"),
-    )
-    g = r.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("order", "_f", "_y"))).alias("rs"))
-    return g.select(
-        "chunk",
-        F.flatten(F.transform("rs", lambda e: e["_f"])).alias("x"),
-        F.transform("rs", lambda e: e["_y"]).alias("y"),
-        F.transform("rs", lambda e: e["order"]).alias("ids"),
-        F.lit("records").alias("model"),
-    )
+    found = trainers.call_trainer(LastValueTrainer, spark=spark, tables=root, time_step=100)
+    missing = {"model_dir", "split", "metric", "value"} - set(found.columns)
+    if missing:
+        raise TypeError(f"a trainer's results need the columns {sorted(missing)}")
+    return found
+
+
+class DenseTrainer(trainers.SharedTrainer):
+    """A one-layer ReLU regression, trained by Adam in every task and averaged by the number of records; saves itself in ``model_root``."""
+
+    def __init__(self, model_root: str, hidden: int = 64, seed: int = 0):
+        self.model_root, self.hidden, self.seed = model_root, hidden, seed
+
+    def learn(self, ds):
+        spec, n, loss_sum = None, 0, 0.0
+        for features, labels in ds:
+            x = np.stack(list(features.values()), axis=1).astype(np.float32)
+            if spec is None:
+                spec = DenseSpec(x.shape[1], self.hidden)
+                weights = spec.init(self.seed).astype(np.float32)
+                adam = AdamState(np.zeros_like(weights), np.zeros_like(weights))
+            loss, gradient = spec.loss_grad(weights, x, labels.astype(np.float32))
+            adam.step(weights, gradient.astype(np.float32))
+            n, loss_sum = n + len(labels), loss_sum + loss * len(labels)
+        return {"n": n, "loss": loss_sum, "inputs": spec.n_in, "weights": weights * float(n)}
+
+    def merge(self, one, other):
+        return {**one, **{k: one[k] + other[k] for k in ("n", "loss", "weights")}}
+
+    def result(self, learned):
+        model_dir = f"{self.model_root}/{run_stamp_now('dense')}"
+        spec = DenseSpec(learned["inputs"], self.hidden)
+        datasource.write_file(f"{model_dir}/model.npz", to_bytes(spec.kind, spec.config(), learned["weights"] / learned["n"]))
+        return trainers.TrainingResult(model_dir, {"train": {"loss": learned["loss"] / learned["n"], "records": learned["n"]}})
+
+
+def _trainable(rows: DataFrame, label: str) -> DataFrame:
+    """Records with a label, and the logarithms of close and volume as features."""
+    known = F.col(label).isNotNull() & ~F.isnan(label) & F.col("close").isNotNull() & ~F.isnan("close") & F.col("volume").isNotNull()
+    logs = {"close": F.log1p(F.abs(F.col("close").cast("double"))), "volume": F.log1p(F.abs(F.col("volume").cast("double")))}
+    return rows.where(known).withColumns(logs)
 
 
 def records_train(
-    spark: SparkSession, root: str, batch_size: int = 512, epochs: int = 5, seed: int = 0
+    spark: SparkSession, root: str, trainer=DenseTrainer, batch_size: int = 512, epochs: int = 5, **kwargs
 ) -> DataFrame:
-    """Records of the intact stored files with label Ret: shuffled, batched by 512, fed to a dense trainer.
+    """Train ``trainer`` on the records of the intact stored files, label Ret, in shuffled batches of 512 (see ``operators.feeding``).
 
-    Features are Close and log volume; records whose Ret is stored empty
-    (null) carry no label and are left out. Returns the loss per epoch and
-    the number of batches.
+    Features are the logarithms of close and volume; records whose Ret is stored empty (null) carry no label and are left out.
+    Returns the trainer's checked result, one row per split and metric. Keyword arguments go to the trainer.
     """
-    schema = T.StructType(
-        [
-            T.StructField("Close", T.FloatType()),
-            T.StructField("volume", T.LongType()),
-            T.StructField("Ret", T.FloatType()),
-        ]
-    )
-    rows = payloads.read_payloads(record_jobs.shards(spark, root), schema, allow_null=True)
-    rows = rows.where(F.col("Ret").isNotNull() & ~F.isnan("Ret")).withColumn(
-        "lv", F.log1p(F.col("volume").cast("double"))
-    )
-    batched = _shuffled_batches(rows, ["shard_id", "idx"], batch_size, seed)
-    chunks = _batch_chunks(batched, ["Close", "lv"], "Ret", batch_size)
-    _, hist = fitting.fit(chunks, ["model"], ["chunk"], DenseSpec(2, 64), epochs, batch_size, seed)
-    n_batches = batched.agg(F.countDistinct("batch_id").alias("batches"))
-    return hist.join(n_batches.withColumn("model", F.lit("records")), "model").select(
-        "model", "epoch", "loss", "batches"
-    )
+    schema = T.StructType([T.StructField("Close", T.FloatType()), T.StructField("volume", T.LongType()), T.StructField("Ret", T.FloatType())])
+    rows = payloads.read_payloads(record_jobs.shards(spark, root), schema, allow_null=True).withColumnRenamed("Close", "close")
+    if trainer is DenseTrainer:
+        kwargs = {"model_root": scratch_path(spark, "models"), **kwargs}
+    return feeding.train_on_batches(_trainable(rows, "Ret"), "Ret", ["shard_id", "idx"], trainer, batch_size, epochs, **kwargs)
 
 
 def export_then_train(
-    spark: SparkSession, root: str, epochs: int = 5, batch_size: int = 512, folder: str | None = None
+    spark: SparkSession, root: str, trainer=DenseTrainer, batch_size: int = 512, epochs: int = 5, folder: str | None = None, **kwargs
 ) -> DataFrame:
-    """Export daily bars (close, volume, ret) as GZIP record files, then train a dense model on the committed files.
+    """Export daily bars (close, volume, ret) as GZIP record files, then train ``trainer`` on exactly the files that the export committed.
 
-    The export is one committed write; if it fails the error stops the job
-    before any training. Training reads only what the commit published.
+    If the export fails, its error stops the job before any training. Batches and result are those of ``records_train``.
     """
-    out = folder or scratch_path(spark, "export")
-    record_jobs.export_features(bars(spark, root), ["rec_id", "close", "volume", "ret"], "1d", out)
-    back = record_jobs.read_records(
-        spark, out, "rec_id bigint, close float, volume bigint, ret float", compression="gzip", allow_null="true"
-    )
-    back = back.where(
-        F.col("ret").isNotNull() & ~F.isnan("ret") & F.col("close").isNotNull() & F.col("volume").isNotNull()
-    ).withColumn("lv", F.log1p(F.col("volume").cast("double")))
-    batched = _shuffled_batches(back.withColumn("_src", F.lit(0)), ["_src", "rec_id"], batch_size, 0)
-    chunks = _batch_chunks(batched, ["close", "lv"], "ret", batch_size)
-    _, hist = fitting.fit(chunks, ["model"], ["chunk"], DenseSpec(2, 64), epochs, batch_size)
-    return hist.select("model", "epoch", "loss")
+    out = record_jobs.export_features(bars(spark, root), ["rec_id", "close", "volume", "ret"], "1d", folder or scratch_path(spark, "export"))
+    files = datasource.list_files(out)
+    back = record_jobs.read_records(spark, files, "rec_id bigint, close float, volume bigint, ret float", compression="gzip", allow_null="true")
+    if trainer is DenseTrainer:
+        kwargs = {"model_root": scratch_path(spark, "models"), **kwargs}
+    return feeding.train_on_batches(_trainable(back, "ret"), "ret", ["rec_id"], trainer, batch_size, epochs, **kwargs)

@@ -13,16 +13,19 @@ a packed float32 list or a packed int64 list. Writing encodes the wire
 format directly; reading parses it with protobuf message classes built at
 run time, so the two directions are independent implementations.
 
-CRCs are computed for all records of a file at once with NumPy: one
-table lookup per byte column across every record.
+CRCs are computed for many records at once with NumPy: one table lookup per
+byte column across all of them. Files are read in pieces, so what is held at a time depends on the longest record, not on the file.
 """
 
 from __future__ import annotations
 
+import functools
+import io
 import math
 import struct
 import zlib
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO
 
 import numpy as np
 
@@ -43,33 +46,64 @@ def _crc_table() -> np.ndarray:
 _TABLE = _crc_table()
 
 
+#: Longer strings are cut into pieces of this size, and as many strings are laid out together as fit into SLAB bytes.
+PIECE, SLAB = 4096, 1 << 24
+#: A file is read and decompressed in steps of this size.
+STEP = 1 << 20
+
+
+def _registers(columns: np.ndarray, active: np.ndarray, start: int) -> np.ndarray:
+    """CRC registers after the strings in the columns of a matrix; ``active[j]`` of them (the first ones) have a byte ``j``."""
+    crc = np.full(columns.shape[1], start, np.uint32)
+    for row, k in zip(columns, active.tolist()):
+        c = crc[:k]
+        crc[:k] = _TABLE[(c ^ row[:k]) & 0xFF] ^ (c >> 8)
+    return crc
+
+
+@functools.lru_cache(maxsize=1)
+def _past_zeros() -> np.ndarray:
+    """Tables, one for each byte of a register, that move it past PIECE zero bytes."""
+    bits = np.uint32(1) << np.arange(32, dtype=np.uint32)
+    for _ in range(PIECE):
+        bits = _TABLE[bits & 0xFF] ^ (bits >> 8)
+    values = np.arange(256)
+    return np.array([np.bitwise_xor.reduce(np.where(values[:, None] >> np.arange(8) & 1, bits[8 * k : 8 * k + 8], np.uint32(0)), axis=1) for k in range(4)])
+
+
+def _long_crc(data: bytes) -> int:
+    """The CRC of one long string from those of its pieces. Zeros in front of a string leave a register of zero as it is."""
+    padded = np.zeros(-(-len(data) // PIECE) * PIECE, np.uint8)
+    padded[len(padded) - len(data) :] = np.frombuffer(data, np.uint8)
+    padded[len(padded) - len(data) :][:4] ^= 0xFF  # the register starts with ones
+    past, register = _past_zeros().tolist(), 0
+    for rows in (padded[k : k + SLAB].reshape(-1, PIECE) for k in range(0, len(padded), SLAB)):
+        for piece in _registers(np.ascontiguousarray(rows.T), np.full(PIECE, len(rows)), 0).tolist():
+            register = past[0][register & 255] ^ past[1][register >> 8 & 255] ^ past[2][register >> 16 & 255] ^ past[3][register >> 24] ^ piece
+    return register
+
+
 def crc32c_many(chunks: Sequence[bytes]) -> np.ndarray:
-    """CRC32C of every byte string in ``chunks``, as uint32, computed together.
+    """CRC32C of every byte string in ``chunks``, as uint32.
 
-    Strings are laid out as rows of a padded matrix sorted by length, so
-    step ``j`` updates the prefix of rows that still have a byte ``j``.
+    Strings of similar length are laid out as columns of a padded matrix, so
+    step ``j`` updates all of them that still have a byte ``j``. A long string costs its own size once.
     """
-    n = len(chunks)
-    if n == 0:
-        return np.zeros(0, dtype=np.uint32)
-    lens = np.fromiter((len(c) for c in chunks), dtype=np.int64, count=n)
+    lens = np.fromiter((len(c) for c in chunks), dtype=np.int64, count=len(chunks))
     order = np.argsort(-lens, kind="stable")
-    sorted_lens = lens[order]
-    width = int(sorted_lens[0])
-    crc = np.full(n, 0xFFFFFFFF, dtype=np.uint32)
-    if width:
-        buf = np.zeros((n, width), dtype=np.uint8)
-        mask = np.arange(width)[None, :] < sorted_lens[:, None]
-        buf[mask] = np.frombuffer(b"".join(chunks[i] for i in order), dtype=np.uint8)
-        # active[j] = number of strings longer than j
-        active = np.searchsorted(-sorted_lens, -np.arange(width), side="left")
-        for j in range(width):
-            k = int(active[j])
-            c = crc[:k]
-            crc[:k] = _TABLE[(c ^ buf[:k, j]) & 0xFF] ^ (c >> 8)
-    out = np.empty(n, dtype=np.uint32)
-    out[order] = crc ^ np.uint32(0xFFFFFFFF)
-    return out
+    out = np.empty(len(chunks), dtype=np.uint32)
+    first = int((lens > PIECE).sum())
+    for i in order[:first]:
+        out[i] = _long_crc(chunks[i])
+    while first < len(order):
+        some = order[first : first + max(1, SLAB // max(1, int(lens[order[first]])))]
+        sizes = lens[some]
+        columns = np.zeros((len(some), int(sizes[0])), np.uint8)
+        columns[np.arange(columns.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(chunks[i] for i in some), np.uint8)
+        active = np.searchsorted(-sizes, -np.arange(columns.shape[1]), side="left")
+        out[some] = _registers(np.ascontiguousarray(columns.T), active, 0xFFFFFFFF)
+        first += len(some)
+    return out ^ np.uint32(0xFFFFFFFF)
 
 
 def crc32c(data: bytes) -> int:
@@ -99,79 +133,109 @@ def frame(payloads: Sequence[bytes]) -> bytes:
 OK, TRUNCATED, CHECKSUM = "ok", "truncated", "checksum"
 
 
-def gunzip(data: bytes) -> tuple[bytes, bool]:
-    """Decompress GZIP data (all members); returns ``(bytes decoded so far, complete)``."""
-    out = []
-    rest = data
-    try:
-        while rest:
-            d = zlib.decompressobj(16 + zlib.MAX_WBITS)
-            step = 1 << 16
-            for i in range(0, len(rest), step):
-                out.append(d.decompress(rest[i : i + step]))
-                if d.eof:
-                    break
-            if not d.eof:
-                return b"".join(out), False
-            rest = d.unused_data
-    except zlib.error:
-        return b"".join(out), False
-    return b"".join(out), True
+class Damaged(ValueError):
+    """A file that is cut short or fails a checksum; ``status`` says which."""
+
+    def __init__(self, status: str):
+        super().__init__(status)
+        self.status = status
+
+
+def _decompressed(stream: BinaryIO) -> Iterator[bytes]:
+    """The contents of GZIP data (all members), up to the byte where it breaks off or fails."""
+    inflate = None
+    while data := stream.read(STEP):
+        while data:
+            inflate = inflate or zlib.decompressobj(16 + zlib.MAX_WBITS)
+            before = inflate.copy()
+            try:
+                while data and not inflate.eof:
+                    yield inflate.decompress(data, STEP)
+                    before, data = inflate.copy(), inflate.unconsumed_tail
+            except zlib.error:
+                try:  # what the failed step held before its damage
+                    for k in range(len(data)):
+                        yield before.decompress(data[k : k + 1])
+                except zlib.error:
+                    pass
+                raise Damaged(TRUNCATED) from None
+            if inflate.eof:
+                data, inflate = inflate.unused_data, None
+    if inflate is not None:
+        raise Damaged(TRUNCATED)
+
+
+def _whole_frames(data: bytes) -> tuple[list[bytes], int, int, str]:
+    """The intact records at the start of ``data``, the bytes they take, the bytes that the next one needs, and ``ok`` or ``checksum``."""
+    place, spans, headers, stored = 0, [], [], []
+    need = 16
+    while len(data) - place >= 12:
+        length, check = struct.unpack_from("<QI", data, place)
+        headers.append(data[place : place + 8])
+        stored.append(check)
+        need = 16 + length
+        if len(data) - place < need:
+            break
+        spans.append((place + 12, place + 12 + length))
+        place, need = place + need, 16
+    if bad := np.flatnonzero(mask(crc32c_many(headers)) != np.array(stored, np.uint32)).tolist():
+        spans = spans[: bad[0]]
+    records = [data[a:b] for a, b in spans]
+    wrong = np.flatnonzero(mask(crc32c_many(records)) != np.array([struct.unpack_from("<I", data, b)[0] for _, b in spans], np.uint32)).tolist()
+    return records[: wrong[0]] if wrong else records, place, need, CHECKSUM if bad or wrong else OK
 
 
-def split_records(data: bytes) -> tuple[list[bytes], str]:
-    """Read records from the start of a file; returns ``(intact records, status)``.
+def records(stream: BinaryIO, gzip: bool) -> Iterator[list[bytes]]:
+    """The records of a file in batches of about STEP bytes, a longer one alone.
 
-    Reading stops at the first problem: ``truncated`` when the file ends
-    inside a record, ``checksum`` when a length or data checksum fails.
-    Records before the problem are returned.
+    Ends with ``Damaged`` after the last record before the first problem: ``truncated``
+    when the file ends inside a record or its GZIP data fails anywhere, ``checksum`` when a length or data checksum fails.
     """
-    n = len(data)
-    pos = 0
-    headers: list[bytes] = []
-    stored_l: list[int] = []
-    spans: list[tuple[int, int]] = []
-    stored_d: list[int] = []
-    partial_header = None
-    end_status = OK
-    while pos < n:
-        if n - pos < 12:
-            end_status = TRUNCATED
-            break
-        header = data[pos : pos + 8]
-        (length,) = struct.unpack("<Q", header)
-        (lc,) = struct.unpack("<I", data[pos + 8 : pos + 12])
-        if n - pos - 12 < length + 4:
-            partial_header = (header, lc)
-            end_status = TRUNCATED
-            break
-        headers.append(header)
-        stored_l.append(lc)
-        spans.append((pos + 12, pos + 12 + length))
-        (dc,) = struct.unpack("<I", data[pos + 12 + length : pos + 16 + length])
-        stored_d.append(dc)
-        pos += 16 + length
-    check_headers = headers + ([partial_header[0]] if partial_header else [])
-    lcrc = mask(crc32c_many(check_headers))
-    payloads = [data[a:b] for a, b in spans]
-    dcrc = mask(crc32c_many(payloads))
-    for i in range(len(payloads)):
-        if int(lcrc[i]) != stored_l[i] or int(dcrc[i]) != stored_d[i]:
-            return payloads[:i], CHECKSUM
-    if partial_header is not None and int(lcrc[len(payloads)]) != partial_header[1]:
-        return payloads, CHECKSUM
-    return payloads, end_status
+    pieces = _decompressed(stream) if gzip else iter(lambda: stream.read(STEP), b"")
+    held, size, need = [], 0, 16
+    for piece in _until_damage(pieces):
+        if piece is None:
+            raise Damaged(TRUNCATED)
+        held.append(piece)
+        size += len(piece)
+        if size < need:
+            continue
+        data = b"".join(held)
+        found, used, need, status = _whole_frames(data)
+        if found:
+            yield found
+        if status != OK:
+            if None in _until_damage(pieces):
+                status = TRUNCATED
+            raise Damaged(status)
+        held, size = [data[used:]], len(data) - used
+    if size:
+        *_, status = _whole_frames(b"".join(held))
+        raise Damaged(TRUNCATED if status == OK else status)
+
+
+def _until_damage(pieces: Iterator[bytes]) -> Iterator[bytes | None]:
+    """The pieces, then None if they end with damage."""
+    try:
+        yield from pieces
+    except Damaged:
+        yield None
 
 
 def read_file(data: bytes, gzip: bool) -> tuple[list[bytes], str]:
-    """Records of one stored file and its status; a failed gunzip is ``truncated``."""
-    if gzip:
-        raw, complete = gunzip(data)
-        records, status = split_records(raw)
-        if not complete and status == OK:
-            status = TRUNCATED
-        return records, status
-    return split_records(data)
+    """All intact records before the first problem of a file held in memory, and its status."""
+    found: list[bytes] = []
+    try:
+        for batch in records(io.BytesIO(data), gzip):
+            found += batch
+    except Damaged as damage:
+        return found, damage.status
+    return found, OK
+
+
+def split_records(data: bytes) -> tuple[list[bytes], str]:
+    """``read_file`` for a file that isn't compressed."""
+    return read_file(data, False)
 
 
 # ---- Example encoding (wire format written directly) ----

@@ -9,16 +9,17 @@ Options: ``compression`` (``gzip`` or ``none``; the file name is never
 consulted), ``paths`` (a JSON list of files read in that order instead of
 ``path``), ``allow_null`` (read numbers stored as empty bytes as null),
 ``positions`` (add ``file_index`` and ``record_index`` columns, which must
-then be declared as bigint). One input partition per file; a damaged
-file fails the read.
+then be declared as bigint). One input partition per file, read in bounded
+batches; a damaged file fails the read.
 
 Writing encodes every row as one ``Example`` (column order kept)::
 
     df.write.format("tfrecord").option("compression", "gzip").mode("append").save(folder)
 
 Each task writes ``part-<partition, zero-padded>-<job>`` under a hidden
-temporary folder; the job commit moves the parts into place and writes
-``_SUCCESS``, an abort removes them, so failed tasks leave no files.
+temporary folder; the job commit moves the parts into place and then writes
+``_committed-<job>``, the list of their names. In a folder that this sink has written to, readers open listed
+files only, so a job that stops at any point adds nothing. An abort removes the parts.
 Options: ``compression``, ``suffix`` (file ending, default none),
 ``arrays`` (``native`` for multi-value list features, else text).
 
@@ -59,26 +60,32 @@ def _fs(path: str):
 
 
 def list_files(path: str) -> list[str]:
-    """Data files of a folder in name order (hidden and ``_`` files skipped), or the file itself."""
+    """Data files of a folder in name order, or the file itself.
+
+    Where commits have listed their files, only those count; other folders give all files but hidden and ``_`` ones.
+    """
     fs, p = _fs(path)
     info = fs.get_file_info(p)
-    if info.type == pafs.FileType.Directory:
-        infos = fs.get_file_info(pafs.FileSelector(p, recursive=False))
-        names = sorted(
-            i.path for i in infos
-            if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
-        )
-        prefix = path[: len(path) - len(p)] if "://" in path else ""
-        return [prefix + n for n in names]
     if info.type == pafs.FileType.NotFound:
         raise FileNotFoundError(path)
-    return [path]
-
-
-def read_bytes(path: str) -> bytes:
+    if info.type != pafs.FileType.Directory:
+        return [path]
+    infos = fs.get_file_info(pafs.FileSelector(p, recursive=False))
+    commits = [i.path for i in infos if i.base_name.startswith("_committed-")]
+    if commits or any(i.base_name.startswith("_temporary-") for i in infos):
+        names = [f"{p.rstrip('/')}/{name}" for c in commits for name in json.loads(fs.open_input_stream(c).read())]
+    else:
+        names = [i.path for i in infos if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))]
+    prefix = path[: len(path) - len(p)] if "://" in path else ""
+    return [prefix + n for n in sorted(names)]
+
+
+def write_file(path: str, data: bytes) -> None:
+    """Write one small file, and the folders above it."""
     fs, p = _fs(path)
-    with fs.open_input_stream(p) as f:
-        return f.read()
+    fs.create_dir(p.rsplit("/", 1)[0], recursive=True)
+    with fs.open_output_stream(p) as out:
+        out.write(data)
 
 
 @dataclass
@@ -108,24 +115,23 @@ class TFRecordReader(DataSourceReader):
         return [FilePartition(i, p) for i, p in enumerate(files)]
 
     def read(self, partition: FilePartition):
-        recs, status = codec.read_file(read_bytes(partition.path), self.gzip)
-        if status != codec.OK:
-            raise ValueError(
-                f"{partition.path}: {status} after {len(recs)} records"
-                + (" (is the compression option right?)" if recs == [] else "")
-            )
-        cols = examples.parse_records(recs, self.feature_schema, self.allow_null)
-        n = len(recs)
-        arrays, names = [], []
-        for f in self.schema.fields:
-            if self.positions and f.name == "file_index":
-                arrays.append(pa.array([partition.index] * n, pa.int64()))
-            elif self.positions and f.name == "record_index":
-                arrays.append(pa.array(range(n), pa.int64()))
-            else:
-                arrays.append(pa.array(cols[f.name], examples.arrow_type(f.dataType)))
-            names.append(f.name)
-        yield pa.RecordBatch.from_arrays(arrays, names=names)
+        fs, p = _fs(partition.path)
+        done = 0
+        with fs.open_input_stream(p) as stream:
+            try:
+                for records in codec.records(stream, self.gzip):
+                    yield self._batch(records, partition.index, done)
+                    done += len(records)
+            except codec.Damaged as damage:
+                hint = "" if done else " (is the compression option right?)"
+                raise ValueError(f"{partition.path}: {damage.status} after {done} records{hint}") from damage
+
+    def _batch(self, records: list[bytes], file_index: int, first: int) -> pa.RecordBatch:
+        cols = examples.parse_records(records, self.feature_schema, self.allow_null)
+        n = len(records)
+        if self.positions:
+            cols = {"file_index": [file_index] * n, "record_index": range(first, first + n)} | cols
+        return pa.RecordBatch.from_arrays([pa.array(cols[f.name], examples.arrow_type(f.dataType)) for f in self.schema.fields], names=self.schema.names)
 
 
 @dataclass
@@ -165,9 +171,14 @@ class TFRecordWriter(DataSourceArrowWriter):
 
     def commit(self, messages):
         fs, _ = _fs(self.path)
-        for m in messages:
-            if m is not None:
-                fs.move(_fs(m.temp)[1], _fs(m.final)[1])
+        parts = [m for m in messages if m is not None]
+        for m in parts:
+            fs.move(_fs(m.temp)[1], _fs(m.final)[1])
+        listed = f"{self._temp_dir()}/list"
+        fs.create_dir(_fs(self._temp_dir())[1], recursive=True)
+        with fs.open_output_stream(_fs(listed)[1]) as out:
+            out.write(json.dumps([m.final.rsplit("/", 1)[1] for m in parts]).encode())
+        fs.move(_fs(listed)[1], _fs(f"{self.path}/_committed-{self.job}")[1])  # from now on the files can be read
         fs.delete_dir(_fs(self._temp_dir())[1])
         with fs.open_output_stream(_fs(f"{self.path}/_SUCCESS")[1]):
             pass

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,12 @@ HASHES, STEP = 96, 6
 REACH = 24
 #: Bands of the signature for the search between groups. Texts that share 0.8 of their shingles share no band with a chance of 1e-10.
 BANDS = 32
-#: Texts with one band in common that a task compares with as many others; more are dealt out in parts.
-PART = 2048
+#: Texts with one band in common, and their shingles, that a task compares with as many others; more are dealt out in parts.
+PART, PART_SHINGLES = 2048, 1 << 21
+#: Texts of two groups are compared if their signatures agree in this much less than the similarity; 0.8 of shared shingles give less with a chance of 1e-7.
+MARGIN = 0.22
+#: Longer words get a hash of their own: sums of powers are the same for some pairs of long regular words.
+LONG_WORD = 512
 #: Size of the filter that keeps texts without candidates out of the second reading: 2 MB of bits.
 FILTER_BITS = 24
 _FACTORS = np.random.default_rng(2).integers(1 << 31, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
@@ -32,6 +37,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     data = ascii_lower(data)
     starts, ends, words = word_spans(data, offsets)
     hashes = SegmentHashes(data).of(starts, ends)
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        hashes[k] = int.from_bytes(blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest(), "little")
     counts = np.diff(words)
     each = np.where(counts >= width, counts - width + 1, np.minimum(counts, 1))
     first = np.concatenate(([0], np.cumsum(each)))
@@ -134,66 +141,117 @@ def candidates(texts: DataFrame, similarity: float) -> DataFrame:
     return stored(pairs.where("key is null").unionAll(across).where("a != b").groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
 
-def _between(least: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """All pairs of a cell's rows of different groups that sizes and signatures allow, each in the first band that it shares.
-
-    Rows come sorted by cell and group.
-    """
-
-    def compared(rows: np.ndarray, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
-        cell, group, node, size, band, part, inner = rows
-        end = np.searchsorted(cell, cell, side="right")
-        new = np.append(np.flatnonzero((cell[1:] != cell[:-1]) | (group[1:] != group[:-1])) + 1, len(cell))
-        two = new[np.searchsorted(new, np.arange(len(cell)), side="right")]  # the next group's first row
-        one = np.flatnonzero(two < end)
+class _Cells:
+    """The rows of one cell after the other, sorted by group, with the pairs of different groups that sizes and signatures allow."""
+
+    NUMBERS = ("cell", "group", "node", "n_shingles", "band", "part", "inner")
+
+    def __init__(self, batches: Iterator[pa.RecordBatch], similarity: float):
+        self.batches, self.percent, self.least = batches, round(100 * similarity), int(HASHES * (similarity - MARGIN))
+
+    def __iter__(self) -> Iterator[tuple[pa.Table, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]]:
+        held: list[pa.RecordBatch] = []
+        for batch in self.batches:
+            if batch.num_rows:
+                cells = batch.column("cell").to_numpy()
+                for part in np.split(np.arange(len(cells)), np.flatnonzero(np.diff(cells)) + 1):
+                    if held and held[-1].column("cell")[0].as_py() != cells[part[0]]:
+                        yield self._cell(held)
+                        held = []
+                    held.append(batch.slice(part[0], len(part)))
+        if held:
+            yield self._cell(held)
+
+    def _cell(self, held: list[pa.RecordBatch]) -> tuple[pa.Table, np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        rows = np.array([table.column(c).to_numpy() for c in self.NUMBERS])
+        return table, rows, self._pairs(rows, utf8_bytes(table.column("signature").combine_chunks())[0].reshape(-1, HASHES))
+
+    def _pairs(self, rows: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each pair comes in the first band that its texts share."""
+        _, group, _, size, band, part, inner = rows
+        new = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+        two = new[np.searchsorted(new, np.arange(len(group)), side="right").clip(max=len(new) - 1)]  # the next group's first row
+        one = np.flatnonzero(two < len(group))
         two = two[one]
         while len(one):
-            near = 100 * np.minimum(size[one], size[two]) >= percent * np.maximum(size[one], size[two])
+            near = 100 * np.minimum(size[one], size[two]) >= self.percent * np.maximum(size[one], size[two])
             near &= (inner[one] == 1) | (part[one] != part[two])
             x, y = one[near], two[near]
             equal = keys[x] == keys[y]
-            agree = equal.sum(1, dtype=np.int64)
-            enough = np.flatnonzero(agree >= least)
+            enough = np.flatnonzero(equal.sum(1, dtype=np.int64) >= self.least)
             first = equal[enough].reshape(len(enough), BANDS, HASHES // BANDS).all(2).argmax(1)
             enough = enough[first == band[x[enough]]]
             if len(enough):
-                a, b = node[x[enough]], node[y[enough]]
-                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agree[enough].astype(np.int32))], ["a", "b", "agree"])
+                yield x[enough], y[enough]
             two = two + 1
-            on = two < end[one]
+            on = two < len(group)
             one, two = one[on], two[on]
 
+
+def _crowded(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The rows of each cell that have a possible partner in another group."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, keys = np.zeros((7, 0), np.int64), np.zeros((0, HASHES), np.uint8)
-        for batch in batches:
-            more = np.array([batch.column(c).to_numpy() for c in ("cell", "group", "node", "n_shingles", "band", "part", "inner")])
-            rows, keys = np.concatenate((rows, more), axis=1), np.concatenate((keys, utf8_bytes(batch.column("signature"))[0].reshape(-1, HASHES)))
-            whole = np.searchsorted(rows[0], rows[0, -1]) if rows.shape[1] else 0  # the last cell may go on
-            yield from compared(rows[:, :whole], keys[:whole])
-            rows, keys = rows[:, whole:], keys[whole:]
-        yield from compared(rows, keys)
+        for table, rows, pairs in _Cells(batches, similarity):
+            some = np.zeros(rows.shape[1], bool)
+            for x, y in pairs:
+                some[x] = some[y] = True
+            if some.any():
+                yield from table.filter(pa.array(some)).combine_chunks().to_batches()
 
     return run
 
 
-def between_groups(texts: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of texts (``a`` < ``b``) of different groups that may share ``similarity`` of their shingles, however crowded their region is.
+def _joining(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between the groups of each cell, confirmed on the full sets: enough of them to join the groups, so fewer than there are groups."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, rows, pairs in _Cells(batches, similarity):
+            _, group, node, *_ = rows
+            flat, offsets = utf8_bytes(table.column("shingles").combine_chunks())
+            sets = [flat[a:b].view(np.uint64) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+            root = {int(g): int(g) for g in group}
+            links = []
+
+            def find(g: int, root: dict[int, int] = root) -> int:
+                while root[g] != g:
+                    root[g] = g = root[root[g]]
+                return g
+
+            for x, y in pairs:
+                for a, b in zip(x.tolist(), y.tolist(), strict=True):
+                    one, two = find(int(group[a])), find(int(group[b]))
+                    if one != two and _overlap(sets[a], sets[b], round(100 * similarity)):
+                        root[one] = two
+                        links.append((min(node[a], node[b]), max(node[a], node[b])))
+            yield pa.record_batch([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], ["a", "b"])
 
-    ``texts`` has ``node``, ``group``, ``n_shingles`` and ``signature``. Texts are compared if they have a band of the signature
-    in common. A band with many texts is cut into parts, and each two parts meet in a cell of their own.
+    return run
+
+
+def between_groups(texts: DataFrame, similarity: float, sets_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that join all groups with texts that share ``similarity`` of their shingles, however crowded their region is.
+
+    ``texts`` has ``node``, ``group``, ``n_shingles`` and ``signature``; ``sets_of`` gives the ``shingles`` of a table of nodes. Texts meet if they have a band of the
+    signature in common. A band with many texts is cut into parts, and each two parts meet in a cell of their own. Signatures first tell which texts
+    have a possible partner in another group; only those come back with their full sets. The pairs themselves never leave a cell.
     """
     width = HASHES // BANDS
     band = F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band")
-    bands = texts.select("node", "group", "signature", band).select("node", "group", "band", F.expr(f"xxhash64(band, substring(signature, band * {width} + 1, {width}))").alias("key"))
-    shared = bands.groupBy("key").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    shared = stored(shared.select("key", F.ceil(F.col("n") / PART).alias("parts")), "bands")
+    bands = texts.select("node", "group", "n_shingles", "signature", band).select("node", "group", "n_shingles", "band", F.expr(f"xxhash64(band, substring(signature, band * {width} + 1, {width}))").alias("key"))
+    shared = bands.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    shared = stored(shared.select("key", F.greatest(F.ceil(F.col("n") / PART), F.ceil(F.col("shingles") / PART_SHINGLES)).alias("parts")), "bands")
     rows = bands.join(shared, "key").withColumn("part", F.expr("pmod(xxhash64(node), parts)"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     cell = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other")).alias("cell")
-    rows = rows.select(cell, "group", "node", F.col("band").cast("long").alias("band"), "part", (F.col("part") == F.col("other")).cast("long").alias("inner"))
-    rows = rows.join(texts.select("node", "n_shingles", "signature"), "node")
-    found = rows.repartition("cell").sortWithinPartitions("cell", "group").mapInArrow(_between(int(HASHES * (similarity - 0.15)), round(100 * similarity)), "a long, b long, agree int")
-    return stored(found, "between")
+    rows = rows.select(cell, "group", "node", "n_shingles", F.col("band").cast("long").alias("band"), "part", (F.col("part") == F.col("other")).cast("long").alias("inner"))
+    rows = rows.join(texts.select("node", "signature"), "node").select(*_Cells.NUMBERS, "signature")
+
+    together = lambda some: some.repartition("cell").sortWithinPartitions("cell", "group")
+    crowded = stored(together(rows).mapInArrow(_crowded(similarity), rows.schema), "crowded")
+    full = crowded.join(sets_of(crowded.select("node").distinct()), "node").select(*_Cells.NUMBERS, "signature", "shingles")
+    return stored(together(full).mapInArrow(_joining(similarity), "a long, b long"), "between")
 
 
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -202,7 +260,7 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
             sets, offsets = shingle_sets(batch.column("text"), width)
             some = np.flatnonzero(np.diff(offsets))
             nodes = mixed(np.add.reduceat(mixed(sets), offsets[some])).view(np.int64) if len(some) else np.zeros(0, np.int64)
-            packed = [np.sort(sets[offsets[k] : offsets[k + 1]].astype(np.uint32)).tobytes() for k in some]
+            packed = [sets[offsets[k] : offsets[k + 1]].tobytes() for k in some]
             yield pa.record_batch([pa.array(nodes), pa.array(packed, pa.binary())], ["node", "shingles"])
 
     return run
@@ -222,17 +280,22 @@ def likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     return placed.join(F.broadcast(marks), held, "left_semi").select("row.*")
 
 
+def _overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share ``percent`` of all their members."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    at = np.searchsorted(y, x)
+    both = int((y[np.minimum(at, len(y) - 1)] == x).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
+
+
 def _confirmed(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     percent = round(100 * similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("left"), batch.column("right"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                at = np.searchsorted(y, x)
-                both = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            sides = zip(batch.column("left"), batch.column("right"), strict=True)
+            keep = [_overlap(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64), percent) for x, y in sides]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -249,40 +312,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) ->
     doc_id is kept only if its group has no doc_id at all.
 
     Texts with equal sets become one node first, so copies cost one row each.
-    Each node's likeliest partner is checked on the full sets (as 32-bit
-    hashes) first, which joins most groups; then every pair that could still join two groups.
+    Each node's likeliest partner is checked on the full sets (as 64-bit hashes) first, which joins most
+    groups; then texts of different groups are compared wherever a link could still join two groups.
     """
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     signed = stored(docs.mapInArrow(_signed(width), "doc_id long, n_shingles long, node long, signature binary"), "signatures")
     texts = stored(signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature")), "texts")
 
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        used = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(texts.select("node", "doc_id"), "node"), "compared")
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        used = stored(nodes.join(texts.select("node", "doc_id"), "node"), "compared")
         read = likely(docs, used, "doc_id").select("text").mapInArrow(_sets(width), "node long, shingles binary")
         return stored(read.join(used.select("node"), "node", "left_semi").dropDuplicates(["node"]), "sets")
 
-    def confirmed(some: DataFrame, sets: DataFrame) -> DataFrame:
-        left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(side)) for end, side in (("a", "left"), ("b", "right")))
-        return stored(some.select("a", "b").join(left, "a").join(right, "b").mapInArrow(_confirmed(similarity), "a long, b long"), "links")
-
-    def likeliest(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
-        return stored(ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct(), "best")
-
-    best = likeliest(candidates(texts, similarity))
-    links = confirmed(best, sets_of(best))
-    groups = components(links)
-    grouped = texts.join(groups, "node", "left").select("node", "n_shingles", "signature", F.coalesce("component", "node").alias("group"))
-    apart = between_groups(stored(grouped, "grouped"), similarity).join(best, ["a", "b"], "left_anti")
-    sets = sets_of(apart)
-    best = likeliest(apart)
-    links = links.unionAll(confirmed(best, sets))
-    groups = components(links)
-    for end in ("a", "b"):
-        apart = apart.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
-    apart = apart.where(F.coalesce("a_group", "a") != F.coalesce("b_group", "b")).join(best, ["a", "b"], "left_anti")
-    groups = components(links.unionAll(confirmed(apart, sets)))
+    pairs = candidates(texts, similarity)
+    ends = pairs.select("a", "b", "agree", F.explode(F.array("a", "b")).alias("end"))
+    best = stored(ends.groupBy("end").agg(F.max(F.struct("agree", "a", "b")).alias("best")).select("best.a", "best.b").distinct(), "best")
+    sets = sets_of(best.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    left, right = (sets.select(F.col("node").alias(end), F.col("shingles").alias(side)) for end, side in (("a", "left"), ("b", "right")))
+    links = stored(best.join(left, "a").join(right, "b").mapInArrow(_confirmed(similarity), "a long, b long"), "links")
+    grouped = texts.join(components(links), "node", "left").select("node", "n_shingles", "signature", F.coalesce("component", "node").alias("group"))
+    groups = components(links.unionAll(between_groups(stored(grouped, "grouped"), similarity, sets_of)))
 
     nodes = signed.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(groups, "node", "left").select("node", "doc_id", F.coalesce("component", "node").alias("component"))
     least = nodes.groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -112,3 +112,10 @@ def test_links_in_a_crowded_region_are_found(spark):
     rows = [(k, " ".join([*common, f"p{k // 2}", *(f"o{k}x{i}" for i in range(11))])) for k in range(400)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1).collect()
     assert {x["doc_id"]: x["component_id"] for x in found} == {k: k // 2 * 2 for k in range(400)}
+
+
+def test_long_regular_words_are_told_apart(spark):
+    """Made-up words whose letters follow the Thue-Morse sequence and its complement, which sums of powers can't tell apart."""
+    word = "".join("ab"[bin(k).count("1") % 2] for k in range(2048))
+    docs = spark.createDataFrame([(1, word), (2, word.translate(str.maketrans("ab", "ba"))), (3, word)], "doc_id long, text string")
+    assert {x["doc_id"]: x["component_id"] for x in near_duplicates.near_duplicates(docs).collect()} == {1: 1, 2: 2, 3: 1}

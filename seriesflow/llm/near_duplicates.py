@@ -266,8 +266,8 @@ def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose ``column`` occurs in ``wanted``, and a few others, without a shuffle of ``rows``.
+def likely(rows: DataFrame, wanted: DataFrame, column: str, others: bool = False) -> DataFrame:
+    """The rows whose ``column`` occurs in ``wanted``, and a few others, without a shuffle of ``rows``; with ``others`` exactly the rest.
 
     A filter of 2**FILTER_BITS bits, sent to every task as at most 2**(FILTER_BITS - 6) numbers of 64 bits however large
     ``wanted`` is. The fuller it gets, the more other rows pass; an exact join has to follow.
@@ -277,7 +277,7 @@ def likely(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     marks = wanted.select(place.alias("place"), word.alias("word")).groupBy("word").agg(F.bit_or(bit).alias("bits"))
     placed = rows.select(F.struct("*").alias("row")).select("row", F.xxhash64(f"row.{column}").bitwiseAND((1 << FILTER_BITS) - 1).alias("place"))
     held = (F.shiftright("place", 6) == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0)
-    return placed.join(F.broadcast(marks), held, "left_semi").select("row.*")
+    return placed.join(F.broadcast(marks), held, "left_anti" if others else "left_semi").select("row.*")
 
 
 def _overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:

@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seriesflow.llm.near_duplicates import likely
 from seriesflow.llm.text import SegmentHashes, blocks, utf8
 from seriesflow.session import ship_package, stored
 
 #: A string counts as repeated if it has this many bytes; the first digit of a suffix has DIGIT of them.
-LENGTH, DIGIT = 100, 20
+LENGTH, DIGIT = 100, 50
 REACH = LENGTH - DIGIT + 1
 
 
@@ -130,7 +131,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     ranked = suffixes.withColumn("again", (F.rank().over(same) > 1) | (F.col("place") % 2 == 1)).withColumn("mixed", F.min("content").over(digit) != F.max("content").over(digit))
     runs = stored(ranked.where("again or mixed").select("doc_id", "place", "again"), "runs")
     open_runs = stored(runs.where("not again").groupBy("doc_id").agg(F.collect_list("place").alias("runs")), "open-runs").withColumnRenamed("doc_id", "run_in")
-    windows = docs.join(open_runs, F.col("doc_id") == F.col("run_in")).select("doc_id", "text", "runs").mapInArrow(_windows, "window long, doc_id long, place long")
+    windows = likely(docs, open_runs.select(F.col("run_in").alias("doc_id")), "doc_id").join(open_runs, F.col("doc_id") == F.col("run_in")).select("doc_id", "text", "runs").mapInArrow(_windows, "window long, doc_id long, place long")
     rank = F.rank().over(Window.partitionBy("window").orderBy("doc_id", "place"))
     later = windows.withColumn("again", (rank > 1) | (F.col("place") % 2 == 1)).where("again")
     return runs.where("again").select("doc_id", F.shiftright("place", 1).alias("span")).unionAll(later.select("doc_id", F.shiftright("place", 1).alias("span")))
@@ -146,6 +147,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     spans = stored(repeated_spans(docs.where("doc_id is not null")).groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans").withColumnRenamed("doc_id", "span_in")
-    return docs.join(spans, F.col("doc_id") == F.col("span_in"), "left").select("doc_id", "text", "spans").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
-
-
+    touched = spans.select(F.col("span_in").alias("doc_id"))
+    whole = likely(docs, touched, "doc_id", others=True).withColumn("spans", F.lit(None).cast("array<long>"))  # most texts stay where they are
+    cut = likely(docs, touched, "doc_id").join(spans, F.col("doc_id") == F.col("span_in"), "left").select("doc_id", "text", "spans")
+    return whole.unionAll(cut).mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -18,6 +19,19 @@ from seriesflow.session import ship_package
 #: How byte-level BPE vocabularies cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space in longer runs than the pattern's search has room for.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{50000,}")
+
+
+def _count(text: str, encoding, whole) -> int:
+    """The number of tokens of a text. The pattern takes a run of white space, but for a last character before other text, as one piece; ``whole`` encodes such pieces."""
+    tokens = at = 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += len(encoding.encode_ordinary(text[at : run.start()])) + len(whole.encode_ordinary(text[run.start() : end]))
+        at = end
+    return tokens + len(encoding.encode_ordinary(text[at:]))
+
 
 def length_histogram(docs: DataFrame, ranks: str | None = None) -> DataFrame:
     """Number of ``documents`` for each encoded length ``n_tokens``.
@@ -33,9 +47,10 @@ def length_histogram(docs: DataFrame, ranks: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
+        whole = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=shared.value, special_tokens={})
         lengths: Counter[int] = Counter()
         for batch in (b for whole in batches for b in blocks(whole, "text")):
-            lengths.update(len(encoding.encode_ordinary(text)) if text else 0 for text in batch.column("text").to_pylist())
+            lengths.update(_count(text, encoding, whole) if text else 0 for text in batch.column("text").to_pylist())
         yield pa.record_batch([pa.array(lengths.keys(), pa.int64()), pa.array(lengths.values(), pa.int64())], ["n_tokens", "documents"])
 
     return docs.select("text").mapInArrow(run, "n_tokens long, documents long").groupBy("n_tokens").agg(F.sum("documents").alias("documents"))

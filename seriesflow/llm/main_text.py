@@ -6,6 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -19,9 +20,17 @@ NOISE = frozenset("head nav footer aside form script style noscript template svg
 RAW = frozenset("script style textarea title noscript template iframe svg".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var img br wbr".split())
-#: What pages call the parts around their content, as a word of an id, class or role; "has-sidebar" says something about the content.
-NAMES = re.compile(r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])(?<!\bwithout[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|contentinfo|complementary|comments?|replies|disqus|respond|cookies?|consent|gdpr|notice|alert|popup|modal|overlay|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|toolbar|pager|pagination|skip)(?=$|[\s_-])", re.I)
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: What pages call the parts around their content, as the main word of an id, class or role.
+NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar menu nav navbar navigation breadcrumb breadcrumbs footer contentinfo complementary "
+    "comment comments reply replies disqus respond cookie cookies consent gdpr notice alert popup modal overlay share sharing social related recommended newsletter subscribe signup login "
+    "search widget toolbar pager pagination skip".split()
+)
+#: Words after the main one that only say how a part is built, and words before it that say something about the content instead.
+FORMS = frozenset("area bar block box bottom buttons container content group icons inner items left link links list panel posts right section slot text top unit wrap wrapper".split())
+HAVING = frozenset("has no with without".split())
+#: A tag that the page ends in reaches to its end, so every search goes over the text once.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)", re.S)
 ATTRIBUTE = re.compile(r"(?:^|\s)(?:id|class|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=$|[\s=/])|display\s*:\s*none", re.I)
 #: A branch is dropped if its texts have less than this share of the variety that they could have, over so many different pages.
@@ -30,6 +39,18 @@ LEAST_IMPORTANCE, LEAST_PAGES = 0.3, 5
 Block = tuple[str, str, bool]
 
 
+@lru_cache(maxsize=1 << 16)
+def _surrounds(called: str) -> bool:
+    """Whether one of the names is that of a part around the content: ``site-footer`` and ``share-buttons`` are, ``share-price`` and ``has-sidebar`` aren't."""
+    for name in called.lower().split():
+        words = [x for x in re.split("[-_]+", name) if x]
+        while len(words) > 1 and words[-1] in FORMS:
+            words.pop()
+        if words and words[-1] in NAMES and not HAVING & set(words[:-1]):
+            return True
+    return False
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, each as (its branch, text, whether it is content by its place).
 
@@ -97,7 +118,7 @@ def text_blocks(page: str) -> list[Block]:
             noise, within = False, len(wrapped)
             wrapped[within] = 0
         main = main or article
-        noise = noise or name in NOISE or name == "header" and not main or bool(called and name not in ("html", "body", "article", "main") and NAMES.search(called)) or bool(tag[3] and HIDDEN.search(tag[3]))
+        noise = noise or name in NOISE or name == "header" and not main or bool(called and name not in ("html", "body", "article", "main") and _surrounds(called)) or bool(tag[3] and HIDDEN.search(tag[3]))
         stack.append((name, branch if name in INLINE else f"{branch}/{name}.{called}" if called else f"{branch}/{name}", noise, main, within))
     close()
     outside = wrapped.pop(0)

@@ -61,17 +61,17 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _found(text: Column, kind: str, pattern: str) -> Column:
-    """The pattern's leftmost matches as (start, end, rank, kind, value, before); positions count code points.
+    """The pattern's leftmost matches as (start, rank, end, kind, value, before); positions count code points.
 
     The pieces between matches and the matches themselves give the positions.
     """
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    span = "struct<start:int,end:int,rank:int,kind:string,value:string,before:string>"
+    span = "struct<start:int,rank:int,end:int,kind:string,value:string,before:string>"
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + part["gap"]
         end = start + F.length(part["value"])
-        new = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), part["value"].alias("value"), F.lower(F.substring(text, F.greatest(start - BEFORE, F.lit(0)) + 1, F.least(start, F.lit(BEFORE)))).alias("before"))
+        new = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.lit(kind).alias("kind"), part["value"].alias("value"), F.lower(F.substring(text, F.greatest(start - BEFORE, F.lit(0)) + 1, F.least(start, F.lit(BEFORE)))).alias("before"))
         return F.struct(F.coalesce(end, start).alias("at"), F.when(part["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(new))).cast(f"array<{span}>").alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))

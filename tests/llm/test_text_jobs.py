@@ -1,5 +1,6 @@
 """Classifiers, counts, mixing, search, pages and personal data on small made-up rows."""
 
+import hashlib
 import os
 import random
 import re
@@ -147,3 +148,25 @@ def test_labelers_that_agree_are_trusted():
     votes = {("secret", 1, 1, 1, 1): 50, ("secret", -1, -1, -1, -1): 50, ("secret", -1, 1, 1, 1): 5, ("secret", 1, -1, -1, -1): 5}
     belief = personal_data.reliabilities(votes)
     assert belief["secret", -1, 1, 1, 1] > 0.5 > belief["secret", 1, -1, -1, -1]
+
+
+def test_names_that_only_sound_like_surroundings():
+    texts = lambda page: [text for _, text, _ in main_text.text_blocks(page)]
+    assert texts('<div class="social-history"><p>Care</p><p class="share-price">9 a share</p><div class="share-buttons">Share</div><div id="site-footer">End</div></div>') == ["Care", "9 a share"]
+
+
+def test_unclosed_tags_take_one_pass():
+    assert main_text.text_blocks("<p>Text " + "<a " * 200_000) == [("/p", "Text", False)]
+
+
+def test_long_white_space_is_counted(spark, tmp_path, monkeypatch):
+    ranks = tmp_path / "bytes.tiktoken"  # every byte is a token
+    ranks.write_bytes(b"\n".join(b"%s %d" % (__import__("base64").b64encode(bytes([k])), k) for k in range(256)))
+    docs = spark.createDataFrame([("a" + " " * 1_000_000 + "b",), (" " * 60_000,)], "text string")
+    assert {x["n_tokens"] for x in lengths.length_histogram(docs, os.fspath(ranks)).collect()} == {1_000_002, 60_000}
+
+
+def test_base_spans_that_start_together_come_in_the_order_of_kinds(spark):
+    docs = spark.createDataFrame([(1, "1.2.3.4@x.com")], "doc_id long, text string")  # made up for the test
+    found = personal_data.personal_spans(docs).first()
+    assert found["base_sha256"] == hashlib.sha256(b"email:0:13,ip:0:7").hexdigest()

@@ -59,7 +59,7 @@ def no_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks for, and drop those taken no time."""
-    return _with(docs, mixed_sources, "copies").where("copies > 0").select("document.*", F.col("copies").alias("n_copies"))
+    return _with(docs.drop("n_copies"), mixed_sources, "copies").where("copies > 0").select("document.*", F.col("copies").alias("n_copies"))
 
 
 STAGES = [

@@ -71,13 +71,13 @@ class RegistryStore(SnapshotStore):
     def start(self, records: DataFrame) -> int:
         return self.write(records.select(*registry.REGISTRY_COLUMNS), batches=self.spark.createDataFrame([], "batch_id long"))
 
-    def upsert(self, upserts: DataFrame) -> int:
-        """Apply the batches that the latest snapshot lacks; without any, that snapshot stays the latest."""
+    def upsert(self, upserts: DataFrame, framework: str | None = "onnx") -> int:
+        """Apply the batches that the latest snapshot lacks; without any, that snapshot stays the latest. ``framework`` is that of ``apply_upserts``."""
         done = self.read(part="batches")
         missing = upserts.join(done, "batch_id", "left_anti")
         if missing.isEmpty():
             return self.latest()
-        new, rejected = registry.apply_upserts(self.read(), missing)
+        new, rejected = registry.apply_upserts(self.read(), missing, framework)
         return self.write(new, rejected=rejected, batches=done.unionByName(missing.select("batch_id").distinct()))
 
 

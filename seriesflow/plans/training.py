@@ -85,7 +85,7 @@ class DenseTrainer(trainers.SharedTrainer):
     def learn(self, ds):
         spec, n, loss_sum = None, 0, 0.0
         for features, labels in ds:
-            x = np.stack(list(features.values()), axis=1).astype(np.float32)
+            x = np.stack(list(features.values()), axis=1).astype(np.float32) / 10  # logarithms
             if spec is None:
                 spec = DenseSpec(x.shape[1], self.hidden)
                 weights = spec.init(self.seed).astype(np.float32)

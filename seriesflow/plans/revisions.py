@@ -1,4 +1,4 @@
-"""What late and corrected deliveries do to bars: returns to repair, coarser bars, days with late revisions, outgrown scalers."""
+"""What late and corrected deliveries do to bars: returns to repair, coarser bars, outgrown scalers."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from seriesflow.functions import jsontext
 from seriesflow.operators import series
-from seriesflow.plans.loading import invalid_reason
 from seriesflow.session import scratch_path, stored
 from seriesflow.sources.snapshots import SnapshotStore
 from seriesflow.sources.tables import read_table
@@ -90,23 +89,6 @@ def bars_rollup(spark: SparkSession, root: str) -> DataFrame:
     return rolled_up(read_table(spark, root, "asset_returns"))
 
 
-def stream_late_report(spark: SparkSession, root: str) -> DataFrame:
-    """For each day of deliveries, how many rows revised a bar, and how many a bar that was over a day old.
-
-    A day is one micro-batch of the bar stream. The report is computed from the
-    deliveries themselves, so a rerun reports each day once, with the same numbers.
-    """
-    rows = invalid_reason(series.normalize_bar_keys(read_table(spark, root, "asset_returns"))).where("reason is null")
-    order = Window.partitionBy(*BAR).orderBy("ingested_at", "rec_id")
-    once = rows.select(*BAR, "ingested_at", "rec_id").distinct()
-    ranked = once.withColumn("revises", F.row_number().over(order) > 1)
-    end = F.col("bin_ts") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), series.bin_seconds(F.col("bin_size")))
-    old = F.col("revises") & (F.col("ingested_at") > end)
-    return ranked.groupBy(F.to_date("ingested_at").alias("batch_date")).agg(
-        F.count("*").alias("rows"), F.count_if("revises").alias("revisions"), F.count_if(old).alias("old_revisions")
-    )
-
-
 def scaler_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """For each registered model of returns, how many returns since its creation lie outside its scaler's bounds.
 
@@ -168,23 +150,6 @@ SELECT asset, source, target, start AS bin_ts, bars, open, high, low, close, vol
 FROM g
 """
 
-STREAM_LATE_REPORT_SQL = """
-WITH d AS (
-  SELECT DISTINCT upper(trim(asset)) AS asset, lower(bin_size) AS bin_size, bin_ts, rec_id, ingested_at
-  FROM asset_returns
-  WHERE lower(bin_size) IN ('1d', '1h', '5m', '1s') AND close > 0 AND NOT isnan(close)
-),
-r AS (
-  SELECT *, row_number() OVER (PARTITION BY asset, bin_size, bin_ts ORDER BY ingested_at, rec_id) > 1 AS revises,
-         ingested_at > bin_ts + INTERVAL 1 DAY + CASE bin_size WHEN '1d' THEN INTERVAL 1 DAY WHEN '1h' THEN INTERVAL 1 HOUR
-           WHEN '5m' THEN INTERVAL 5 MINUTE ELSE INTERVAL 1 SECOND END AS old
-  FROM d
-)
-SELECT CAST(ingested_at AS DATE) AS batch_date, count(*) AS rows, count(*) FILTER (revises) AS revisions,
-       count(*) FILTER (revises AND old) AS old_revisions
-FROM r GROUP BY ALL
-"""
-
 SCALER_DRIFT_REPORT_SQL = """
 WITH o AS (
   SELECT model_id, created_at, meta FROM model_registry

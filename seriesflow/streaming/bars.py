@@ -1,106 +1,78 @@
-"""Keeping a table of each bar's latest valid revision from a stream of deliveries.
-
-Deliveries arrive as files; each micro-batch is cleaned (keys normalised,
-invalid bars dropped, latest revision per bar within the batch) and
-upserted into the bar table. The table is partitioned by ``bin_size``, a
-bar period (month by default, ``day`` for very large tables) and a hash
-bucket of the asset. A micro-batch reads only the partitions it touches, merges them with
-its rows and writes them to a new folder; a partition's size is set by ``period`` and ``buckets``.
-
-A manifest names the folder that holds each partition now. It is committed as a snapshot after the
-partitions are written, so a stop at any point leaves the table as it was before the
-micro-batch, and readers never see part of one. Folders that no manifest names any more are left for a retention job.
-
-Late rows are never dropped: there is no watermark, the table itself is
-the state. The upsert is idempotent (the latest revision wins whatever the
-order), so a micro-batch replayed after a restart changes nothing, and the
-stream's checkpoint makes a restart resume where it stopped.
+"""Keeping a table of each bar's latest valid revision from a stream of deliveries, with a report of late revisions.
+
+Deliveries arrive as files. Each micro-batch is cleaned (keys normalised, invalid bars dropped, latest revision
+per bar within the batch) and appended to the bar table as partition ``batch_id=<n>``; reading the table takes each bar's
+latest revision over all partitions. Beside it lies the report: for each day of deliveries, how many
+rows revised a bar.
+
+Late rows are never dropped: there is no watermark. The stream's checkpoint makes a restart resume where
+it stopped. A micro-batch that runs again appends the same rows again, which changes neither the latest
+revisions nor the report, whose repeated rows count once. Keep one checkpoint for each table, since it numbers the micro-batches.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesflow.operators import series
 from seriesflow.plans.loading import invalid_reason
-from seriesflow.session import scratch_path, stored
-from seriesflow.sources.snapshots import SnapshotStore
-from seriesflow.sources.tables import ASSET_RETURNS
+from seriesflow.session import scratch_path
+from seriesflow.sources.tables import ASSET_RETURNS, read_table
 
+BAR = [*series.BAR_KEYS, "bin_ts"]
 TABLE_COLUMNS = ["asset", "bin_size", "bin_ts", "rec_id", "close", "ret", "ingested_at"]
-PARTITION_COLUMNS = ["bin_size", "period", "bucket"]
+BATCH_ID = T.StructField("batch_id", T.LongType())
+BARS = T.StructType([*(ASSET_RETURNS[c] for c in TABLE_COLUMNS), BATCH_ID])
+REPORT = T.StructType([T.StructField("batch_date", T.DateType()), *(T.StructField(c, T.LongType()) for c in ("rows", "revisions", "old_revisions")), BATCH_ID])
 
 
-def clean_batch(batch: DataFrame, period: str = "month", buckets: int = 16) -> DataFrame:
-    """Valid bars of one micro-batch, latest revision per bar, with their partition columns."""
-    checked = invalid_reason(series.normalize_bar_keys(batch)).where(F.col("reason").isNull())
-    latest = series.latest_per_key(
-        checked, [*series.BAR_KEYS, "bin_ts"], ["ingested_at", "rec_id"], TABLE_COLUMNS
-    )
-    latest = latest.withColumn("ret", F.when(~F.isnan("ret"), F.col("ret")))
-    return latest.select(
-        *TABLE_COLUMNS,
-        (
-            F.to_date("bin_ts") if period == "day" else F.trunc(F.to_date("bin_ts"), period)
-        ).alias("period"),
-        F.pmod(F.xxhash64("asset"), F.lit(buckets)).cast("int").alias("bucket"),
-    )
+def valid_bars(batch: DataFrame) -> DataFrame:
+    """Deliveries with a known bin size and a price, with normalised keys."""
+    return invalid_reason(series.normalize_bar_keys(batch)).where(F.col("reason").isNull())
 
 
-TABLE_SCHEMA = T.StructType(
-    [ASSET_RETURNS[c] for c in TABLE_COLUMNS if c != "bin_size"]
-    + [
-        T.StructField("bin_size", T.StringType()),
-        T.StructField("period", T.DateType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
-)
+def late_revisions(valid: DataFrame, earlier: DataFrame) -> DataFrame:
+    """For each day of deliveries: rows, those that revise a bar, and those that revise one over a day old.
+
+    All rows of a bar but its first are revisions, and the first is one too if ``earlier`` (bars of the micro-batches before) has the bar.
+    Rows are counted per bar and day before bars are compared, so a bar delivered any number of times costs one row a day.
+    """
+    end = F.col("bin_ts") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), series.bin_seconds(F.col("bin_size")))
+    once = valid.select(*BAR, "ingested_at", "rec_id").distinct().withColumn("old", F.col("ingested_at") > end)
+    days = once.groupBy(*BAR, F.to_date("ingested_at").alias("batch_date")).agg(
+        F.count("*").alias("rows"), F.count_if("old").alias("old_rows"), F.min(F.struct("ingested_at", "old")).alias("first")
+    )
+    known = earlier.select(*BAR).distinct().withColumn("known", F.lit(True))
+    opens = F.row_number().over(Window.partitionBy(*BAR).orderBy("batch_date")) == 1
+    new = days.withColumn("opens", opens).join(known, BAR, "left").withColumn("new", F.col("opens") & F.col("known").isNull())
+    return new.groupBy("batch_date").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.col("rows") - F.col("new").cast("long")).alias("revisions"),
+        F.sum(F.col("old_rows") - (F.col("new") & F.col("first.old")).cast("long")).alias("old_revisions"),
+    )
 
 
-def _manifest(spark: SparkSession, table_path: str) -> SnapshotStore:
-    return SnapshotStore(spark, f"{table_path}/manifest")
+def _append(rows: DataFrame, path: str) -> None:
+    rows.write.mode("append").partitionBy("batch_id").parquet(path)
 
 
-def _read(spark: SparkSession, table_path: str, partitions: DataFrame) -> DataFrame:
-    """The bars of some partitions of the manifest, with partition columns typed as declared (never inferred: ``1d`` is no number).
+def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Add one micro-batch of raw deliveries to the bar table, and its days to the report.
 
-    The driver lists partitions, as for any partitioned table, never rows.
+    The bars come last: until they are written, readers see the table as it was.
     """
-    paths = [
-        f"{table_path}/data/{p.folder}/bin_size={p.bin_size}/period={p.period}/bucket={p.bucket}"
-        for p in partitions.collect()
-    ]
-    if not paths:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    columns = T.StructType([*TABLE_SCHEMA.fields, T.StructField("folder", T.StringType())])
-    return spark.read.schema(columns).option("basePath", f"{table_path}/data").parquet(*paths).drop("folder")
-
-
-def upsert_batch(batch: DataFrame, table_path: str, period: str = "month", buckets: int = 16) -> None:
-    """Merge one batch of raw deliveries into the partitioned bar table."""
-    spark = batch.sparkSession
-    merged = stored(clean_batch(batch, period, buckets), "bars")
-    touched = merged.select(*PARTITION_COLUMNS).distinct()
-    manifest = _manifest(spark, table_path)
-    untouched = None
-    if manifest.versions():
-        held = manifest.read()
-        untouched = held.join(touched, PARTITION_COLUMNS, "left_anti")
-        old = _read(spark, table_path, held.join(touched, PARTITION_COLUMNS, "left_semi"))
-        merged = series.latest_per_key(
-            old.unionByName(merged),
-            [*series.BAR_KEYS, "bin_ts"],
-            ["ingested_at", "rec_id"],
-            [*TABLE_COLUMNS, "period", "bucket"],
-        )
-    folder = f"folder={uuid.uuid4().hex}"
-    merged.write.partitionBy(*PARTITION_COLUMNS).parquet(f"{table_path}/data/{folder}")
-    now = touched.withColumn("folder", F.lit(folder))
-    manifest.write(now if untouched is None else now.unionByName(untouched))
+    valid, number = valid_bars(batch), F.lit(batch_id).cast("long").alias("batch_id")
+    first, last = valid.agg(F.min("bin_ts"), F.max("bin_ts")).first()
+    if first is None:
+        return
+    # Most deliveries are recent bars, so this range spares most files of the table.
+    span = F.col("bin_ts").between(series.wall_clock(first), series.wall_clock(last))
+    earlier = batch.sparkSession.read.schema(BARS).parquet(f"{table_path}/bars").where((F.col("batch_id") < batch_id) & span)
+    _append(late_revisions(valid, earlier).select("*", number), f"{table_path}/report")
+    latest = series.latest_per_key(valid, BAR, ["ingested_at", "rec_id"], TABLE_COLUMNS)
+    _append(latest.withColumn("ret", F.when(~F.isnan("ret"), F.col("ret"))).select(*TABLE_COLUMNS, number), f"{table_path}/bars")
 
 
 def start_bar_upserts(
@@ -111,42 +83,67 @@ def start_bar_upserts(
     file_glob: str = "*.parquet",
     files_per_trigger: int | None = None,
     available_now: bool = True,
-    period: str = "month",
-    buckets: int = 16,
 ):
     """Start the stream from ``source_folder`` into ``table_path``; returns the StreamingQuery."""
+    for name, columns in (("bars", BARS), ("report", REPORT)):  # so that both can be read before the first delivery
+        _append(spark.createDataFrame([], columns), f"{table_path}/{name}")
     reader = spark.readStream.schema(ASSET_RETURNS).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(source_folder)
-    writer = stream.writeStream.foreachBatch(
-        lambda df, _id: upsert_batch(df, table_path, period, buckets)
-    ).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = reader.parquet(source_folder).writeStream.foreachBatch(lambda df, n: upsert_batch(df, n, table_path))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The bars that the last committed micro-batch left."""
-    manifest = _manifest(spark, table_path)
-    partitions = manifest.read() if manifest.versions() else spark.createDataFrame([], "folder string")
-    return _read(spark, table_path, partitions).select(*TABLE_COLUMNS)
+    """Each bar's latest revision among the micro-batches so far."""
+    bars = spark.read.schema(BARS).parquet(f"{table_path}/bars")
+    return series.latest_per_key(bars, BAR, ["ingested_at", "rec_id"], TABLE_COLUMNS).select(*TABLE_COLUMNS)
+
+
+def read_late_report(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows, revisions and revisions of bars over a day old, for each day of deliveries."""
+    days = spark.read.schema(REPORT).parquet(f"{table_path}/report").distinct()
+    return days.groupBy("batch_date").agg(*(F.sum(c).alias(c) for c in ("rows", "revisions", "old_revisions")))
+
+
+def stream_deliveries(spark: SparkSession, deliveries: DataFrame, table_path: str, period: str = "quarter") -> None:
+    """Stream stored deliveries into a bar table in the order in which they came in.
+
+    The deliveries of one ``period`` (``day``, ``week``, ``month``, ``quarter`` or ``year``) after another land in a folder, and the stream is
+    started anew from its checkpoint for each, as a scheduled job would. Rows without ``ingested_at`` count as the oldest.
+    """
+    day = F.to_date("ingested_at")
+    starts = [row[0] for row in deliveries.select(day if period == "day" else F.trunc(day, period)).distinct().collect()]
+    dates = sorted(x for x in starts if x is not None)
+    came = F.col("ingested_at")
+    slices = [came.isNull()] if None in starts else []
+    for start, end in zip(dates, [*dates, None][1:], strict=True):
+        since = came >= F.lit(start).cast("timestamp_ntz")
+        slices.append(since if end is None else since & (came < F.lit(end).cast("timestamp_ntz")))
+    folder = scratch_path(spark, "deliveries")
+    for rows in slices or [F.lit(False)]:
+        deliveries.where(rows).write.mode("append").parquet(folder)
+        query = start_bar_upserts(spark, folder, table_path, f"{folder}-checkpoint")
+        query.awaitTermination()
 
 
 def returns_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the stored deliveries into a fresh bar table and return the table."""
-    out = scratch_path(spark, "bar-stream")
-    q = start_bar_upserts(
-        spark, root, f"{out}/table", f"{out}/checkpoint", file_glob="asset_returns.parquet"
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return read_bar_table(spark, f"{out}/table")
+    table = scratch_path(spark, "streamed-bars")
+    stream_deliveries(spark, read_table(spark, root, "asset_returns"), table)
+    return read_bar_table(spark, table)
+
 
+def stream_late_report(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored deliveries into a fresh bar table and return its report of late revisions by day."""
+    table = scratch_path(spark, "streamed-bars")
+    stream_deliveries(spark, read_table(spark, root, "asset_returns"), table)
+    return read_late_report(spark, table)
 
+
+# Reference SQL (DuckDB dialect) for the jobs above.
 RETURNS_STREAM_UPSERT_SQL = """
 WITH n AS (
   SELECT upper(trim(asset)) AS asset, lower(bin_size) AS bin_size, bin_ts, rec_id, close, ret, ingested_at
@@ -160,3 +157,20 @@ SELECT asset, bin_size, bin_ts, rec_id, close, CASE WHEN isnan(ret) THEN NULL EL
 FROM v
 QUALIFY row_number() OVER (PARTITION BY asset, bin_size, bin_ts ORDER BY ingested_at DESC, rec_id DESC) = 1
 """
+
+STREAM_LATE_REPORT_SQL = """
+WITH d AS (
+  SELECT DISTINCT upper(trim(asset)) AS asset, lower(bin_size) AS bin_size, bin_ts, rec_id, ingested_at
+  FROM asset_returns
+  WHERE lower(bin_size) IN ('1d', '1h', '5m', '1s') AND close > 0 AND NOT isnan(close)
+),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY asset, bin_size, bin_ts ORDER BY ingested_at, rec_id) > 1 AS revises,
+         ingested_at > bin_ts + INTERVAL 1 DAY + CASE bin_size WHEN '1d' THEN INTERVAL 1 DAY WHEN '1h' THEN INTERVAL 1 HOUR
+           WHEN '5m' THEN INTERVAL 5 MINUTE ELSE INTERVAL 1 SECOND END AS old
+  FROM d
+)
+SELECT CAST(ingested_at AS DATE) AS batch_date, count(*) AS rows, count(*) FILTER (revises) AS revisions,
+       count(*) FILTER (revises AND old) AS old_revisions
+FROM r GROUP BY ALL
+"""

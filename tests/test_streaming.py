@@ -69,14 +69,38 @@ def test_a_stop_before_publishing_changes_nothing(spark, tmp_path, monkeypatch):
     before = sorted(bar_stream.read_bar_table(spark, str(table)).collect())
     write(src, "b", [bar(3, "ABC", "1d", 2, 12.0, 1)])
 
-    def stop(*_args, **_tables):
-        raise RuntimeError("stopped between writing and publishing")
+    append = bar_stream._append
+
+    def stop(rows, path):
+        if path.endswith("/bars") and rows.count():
+            raise RuntimeError("stopped between the report and the bars")
+        append(rows, path)
 
     with monkeypatch.context() as patched:
-        patched.setattr(bar_stream.SnapshotStore, "write", stop)
+        patched.setattr(bar_stream, "_append", stop)
         q = bar_stream.start_bar_upserts(spark, str(src), str(table), str(ckpt), files_per_trigger=1)
         with pytest.raises(StreamingQueryException):
             q.awaitTermination()
     assert sorted(bar_stream.read_bar_table(spark, str(table)).collect()) == before
     run(spark, src, table, ckpt)
     assert [r.rec_id for r in sorted(bar_stream.read_bar_table(spark, str(table)).collect())] == [1, 2, 3]
+    report = sorted(map(tuple, bar_stream.read_late_report(spark, str(table)).collect()))
+    assert report == [(dt.date(2024, 3, 1 + day), 1, 0, 0) for day in range(3)]  # the batch that ran twice counts once
+
+
+def test_late_report_across_micro_batches(spark, tmp_path):
+    src, table, ckpt = tmp_path / "in", tmp_path / "table", tmp_path / "ckpt"
+    src.mkdir()
+    write(src, "a", [bar(1, "ABC", "1d", 0, 10.0, 1), bar(1, "ABC", "1d", 0, 10.0, 1), bar(2, "ABC", "1d", 0, 10.1, 2), bar(3, "ABC", "1d", 1, -1.0, 1)])
+    run(spark, src, table, ckpt)
+    # made up for the test: day 0 is revised two days on, then again; day 5 comes in for the first time, but late
+    write(src, "b", [bar(4, "ABC", "1d", 0, 10.2, 49), bar(5, "abc", "1D", 0, 10.2, 50), bar(6, "ABC", "1d", 5, 9.0, 100)])
+    run(spark, src, table, ckpt)
+    report = sorted(map(tuple, bar_stream.read_late_report(spark, str(table)).collect()))
+    assert report == [(dt.date(2024, 3, 1), 2, 1, 0), (dt.date(2024, 3, 3), 2, 2, 2), (dt.date(2024, 3, 10), 1, 0, 0)]
+
+
+def test_no_deliveries(spark, tmp_path):
+    bar_stream.stream_deliveries(spark, spark.createDataFrame([], ASSET_RETURNS), str(tmp_path / "table"))
+    assert bar_stream.read_bar_table(spark, str(tmp_path / "table")).count() == 0
+    assert bar_stream.read_late_report(spark, str(tmp_path / "table")).count() == 0

@@ -91,6 +91,18 @@ RECORD_SHARDS = T.StructType(
     ]
 )
 
+SERIES_FILES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("series_id", T.LongType()),
+        T.StructField("role", T.StringType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("compression", T.StringType()),
+        T.StructField("payload", T.BinaryType()),
+    ]
+)
+
 SEARCH_TERMS = T.StructType(
     [
         T.StructField("term_id", T.LongType()),
@@ -106,6 +118,7 @@ SCHEMAS = {
     "model_upserts": MODEL_UPSERTS,
     "run_results": RUN_RESULTS,
     "record_shards": RECORD_SHARDS,
+    "series_files": SERIES_FILES,
     "search_terms": SEARCH_TERMS,
 }
 

@@ -21,14 +21,18 @@ LAGS = [f"ret_{k}" for k in range(1, 6)]
 VAL_START, TEST_START = dt.datetime(2024, 1, 1), dt.datetime(2024, 7, 1)
 
 
+def daily_returns(bars: DataFrame) -> DataFrame:
+    """Finite returns of daily bars by their latest revision, one row per asset and day at most."""
+    return series.latest_bars(bars.where(F.lower("bin_size") == "1d"), ["ret"]).where(F.abs("ret") < float("inf")).select("asset", "bin_ts", "ret")
+
+
 def daily_examples(bars: DataFrame) -> DataFrame:
     """Each daily return that has five before it, with those (the latest first) and its period: ``id, ret, ret_1 .. ret_5, period``.
 
     Only a bar's latest revision counts, and of those only finite returns. An asset has one row a day at most, so its series fits in a task.
     """
-    daily = series.latest_bars(bars.where(F.lower("bin_size") == "1d"), ["ret"]).where(F.abs("ret") < float("inf"))
     before = Window.partitionBy("asset").orderBy("bin_ts")
-    rows = daily.select("asset", "bin_ts", "ret", *(F.lag("ret", k).over(before).alias(name) for k, name in enumerate(LAGS, 1)))
+    rows = daily_returns(bars).select("*", *(F.lag("ret", k).over(before).alias(name) for k, name in enumerate(LAGS, 1)))
     at = F.col("bin_ts")
     period = F.when(at < series.wall_clock(VAL_START), "train").when(at < series.wall_clock(TEST_START), "val").otherwise("test")
     return rows.dropna(subset=[LAGS[-1]]).select(F.xxhash64("asset", "bin_ts").alias("id"), "ret", *LAGS, period.alias("period"))

@@ -4,7 +4,7 @@ import gzip
 
 import numpy as np
 
-from seriesflow.plans import record_forecasts
+from seriesflow.plans import record_forecasts, training_files
 from seriesflow.sources.tables import SERIES_FILES
 from seriesflow.sources.tfrecord import codec
 
@@ -38,3 +38,25 @@ def test_sequences_and_scores(spark, tmp_path):
     model = spark.read.parquet(str(tmp_path / "models")).collect()
     assert [(m.series_id, m.lo, m.hi, m.train_windows) for m in model] == [(1, 0.0, 59.0, 45)]
     assert np.isfinite(np.frombuffer(model[0].weights, np.float32)).all()
+
+
+def test_window_shards(spark, tmp_path):
+    rows = [file(1, 1, "train", 1, range(30)), file(2, 1, "train", 2, range(30, 150), "gzip"), file(3, 1, "test", 1, [9e9] * 200), file(4, 2, "train", 1, range(500, 0, -1))]
+    rows += [file(5, 3, "train", 1, range(200)), file(6, 3, "train", 2, range(200), damage=True)]  # made up for the test: cut short
+    (tmp_path / "tables").mkdir()
+    spark.createDataFrame(rows, SERIES_FILES).write.parquet(str(tmp_path / "tables" / "series_files.parquet"))
+
+    def shards(name, **kw):
+        found = training_files.window_shards(spark, str(tmp_path / "tables"), str(tmp_path / name), **kw).collect()
+        return {(r.shard, r.idx): r for r in found}
+
+    found = shards("a")
+    assert sorted((r.series_id, r.pos) for r in found.values()) == [(1, k) for k in range(100, 150)] + [(2, k) for k in range(100, 500)]
+    sizes = [sum(s == k for s, _ in found) for k in range(16)]
+    assert sum(sizes) == 450 and max(sizes) - min(sizes) <= 1 and set(found) == {(k, i) for k in range(16) for i in range(sizes[k])}
+    for r in found.values():
+        values = np.arange(150) / 149 if r.series_id == 1 else np.arange(499, -1, -1) / 499
+        np.testing.assert_allclose([*r.x, r.y], values[r.pos - 100 : r.pos + 1], atol=1e-6)
+    order = lambda rows: [(rows[k].series_id, rows[k].pos) for k in sorted(rows)]
+    assert order(shards("b")) == order(found) != order(shards("c", seed=8))
+    assert [tuple(r)[:2] for r in spark.read.parquet(str(tmp_path / "a" / "quarantine")).collect()] == [(3, 6)]

@@ -124,17 +124,23 @@ def largest(rows: DataFrame, column: str, k: int) -> float:
         low, high = x["low"], x["high"]
 
 
-def resampled(docs: DataFrame, labels: DataFrame, sharpness: float = 20.0) -> DataFrame:
-    """Draw the documents to keep, without replacement, in proportion to their importance.
+def drawn(weighed: DataFrame) -> DataFrame:
+    """Add ``kept``: rows drawn without replacement, each next one in proportion to exp(``log_weight``).
 
-    Returns ``doc_id``, ``log_weight`` and ``kept`` for every row. The draw keeps the
-    k largest sums of ``sharpness`` * log weight and Gumbel noise; k is the number of documents likelier to be target than
-    raw text. A high sharpness makes the noise decide only between texts that are about as good. The noise depends on doc_id alone, so that reruns agree. Weights over 0 count as 0: a
-    long clean text is no better than a short one.
+    Those are the k largest sums of log weight and Gumbel noise; k is the number of documents likelier to be target than raw
+    text. The noise depends on ``doc_id`` alone, so that reruns agree.
     """
-    weighed = importance(docs, fit(docs, labels))
     even = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 11) + 0.5) / float(1 << 53)
-    rows = stored(weighed.withColumn("key", sharpness * F.least("log_weight", F.lit(0.0)) - F.log(-F.log(even))), "weights")
+    rows = stored(weighed.withColumn("key", F.col("log_weight") - F.log(-F.log(even))), "weights")
     k = rows.where("log_weight >= 0").count()
     least = largest(rows, "key", k) if k else float("inf")
     return rows.select("doc_id", "log_weight", (F.col("key") >= least).alias("kept"))
+
+
+def resampled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Draw the documents to keep, without replacement, in proportion to their importance.
+
+    Returns ``doc_id``, ``log_weight`` and ``kept`` for every row. The noise of the draw (see ``drawn``) decides between texts of nearly equal
+    importance; junk and abuse lie far below it.
+    """
+    return drawn(importance(docs, fit(docs, labels)))

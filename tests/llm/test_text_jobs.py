@@ -6,6 +6,8 @@ import random
 import re
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from seriesflow.llm import language, lengths, main_text, mixing, nearest, personal_data, quality
 
@@ -68,6 +70,15 @@ def test_quality_tells_target_from_junk(spark):
     assert quality.resampled(docs.limit(0), labels.limit(0)).collect() == []
 
 
+def test_quality_draws_in_proportion_to_importance(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "IF(id % 2 = 0, 0.7D, -0.7D) AS log_weight")
+    kept = {x["log_weight"]: x["n"] for x in quality.drawn(rows).where("kept").groupBy("log_weight").agg(F.count("*").alias("n")).collect()}
+    # A weight w is drawn by time t with chance 1 - exp(-w * t); t is when half of all rows are out.
+    chance = lambda t: [1 - np.exp(-t * np.exp(w)) for w in (0.7, -0.7)]
+    t = min(np.linspace(0, 3, 30_001), key=lambda t: abs(sum(chance(t)) - 1))
+    assert [kept[0.7] / 10_000, kept[-0.7] / 10_000] == pytest.approx(chance(t), abs=0.02)
+
+
 def test_quality_rejects_junk_that_no_label_shows(spark):
     pick = random.Random(4)
     mark = lambda k: "" if k % 3 else "###" if k < 400 else "@@@"

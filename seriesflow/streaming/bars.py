@@ -12,6 +12,7 @@ revisions nor the report, whose repeated rows count once. Keep one checkpoint fo
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,16 +64,21 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
 
     The bars come last: until they are written, readers see the table as it was.
     """
-    valid, number = valid_bars(batch), F.lit(batch_id).cast("long").alias("batch_id")
-    first, last = valid.agg(F.min("bin_ts"), F.max("bin_ts")).first()
-    if first is None:
-        return
-    # Most deliveries are recent bars, so this range spares most files of the table.
-    span = F.col("bin_ts").between(series.wall_clock(first), series.wall_clock(last))
-    earlier = batch.sparkSession.read.schema(BARS).parquet(f"{table_path}/bars").where((F.col("batch_id") < batch_id) & span)
-    _append(late_revisions(valid, earlier).select("*", number), f"{table_path}/report")
-    latest = series.latest_per_key(valid, BAR, ["ingested_at", "rec_id"], TABLE_COLUMNS)
-    _append(latest.withColumn("ret", F.when(~F.isnan("ret"), F.col("ret"))).select(*TABLE_COLUMNS, number), f"{table_path}/bars")
+    number = F.lit(batch_id).cast("long").alias("batch_id")
+    # Kept on disk, since the range, the report and the bars each go through the deliveries.
+    valid = valid_bars(batch).select(*TABLE_COLUMNS).persist(StorageLevel.DISK_ONLY)
+    try:
+        first, last = valid.agg(F.min("bin_ts"), F.max("bin_ts")).first()
+        if first is None:
+            return
+        # Most deliveries are recent bars, so this range spares most files of the table.
+        span = F.col("bin_ts").between(series.wall_clock(first), series.wall_clock(last))
+        earlier = batch.sparkSession.read.schema(BARS).parquet(f"{table_path}/bars").where((F.col("batch_id") < batch_id) & span)
+        _append(late_revisions(valid, earlier).select("*", number), f"{table_path}/report")
+        latest = series.latest_per_key(valid, BAR, ["ingested_at", "rec_id"], TABLE_COLUMNS)
+        _append(latest.withColumn("ret", F.when(~F.isnan("ret"), F.col("ret"))).select(*TABLE_COLUMNS, number), f"{table_path}/bars")
+    finally:
+        valid.unpersist()
 
 
 def start_bar_upserts(
@@ -90,7 +96,8 @@ def start_bar_upserts(
     reader = spark.readStream.schema(ASSET_RETURNS).option("pathGlobFilter", file_glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    writer = reader.parquet(source_folder).writeStream.foreachBatch(lambda df, n: upsert_batch(df, n, table_path))
+    deliveries = reader.parquet(source_folder).select(*TABLE_COLUMNS)  # here, since Spark reads a micro-batch with all its columns
+    writer = deliveries.writeStream.foreachBatch(lambda df, n: upsert_batch(df, n, table_path))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

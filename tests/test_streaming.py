@@ -104,3 +104,18 @@ def test_no_deliveries(spark, tmp_path):
     bar_stream.stream_deliveries(spark, spark.createDataFrame([], ASSET_RETURNS), str(tmp_path / "table"))
     assert bar_stream.read_bar_table(spark, str(tmp_path / "table")).count() == 0
     assert bar_stream.read_late_report(spark, str(tmp_path / "table")).count() == 0
+
+
+def test_a_micro_batch_is_read_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    rows = [tuple(bar(n, "ABC", "1d", n % 7, 10.0, n).values()) for n in range(50)]
+    table = str(tmp_path / "table")
+    bar_stream._append(spark.createDataFrame([], bar_stream.BARS), f"{table}/bars")
+    bar_stream.upsert_batch(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), ASSET_RETURNS), 0, table)
+    assert read.value == 50
+    assert bar_stream.read_bar_table(spark, table).count() == 7

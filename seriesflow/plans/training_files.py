window_shards: put windows in order without shuffling their values

Symptom: window_shards shuffled every window twice with its 101 values, once to number all windows in random order and once to deal them out to the files.
Evidence: over 15 MB of record files (189,788 windows) it wrote 108 MB of shuffle, of which the windows took 97 MB; an executor's memory peaked at 1282 MB, and disk at 0.18 GB.
Fix: only the windows' labels are numbered. The values stay in the chunks that windows are cut from, and are cut just before the windows go to their files, neighbours together, which compresses well.
Effect: at 1 GB of input CPU 764 -> 665 s, shuffle 1.43 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 405 -> 371 MB; at 6 GB of input CPU 3741 -> 3334 s, shuffle 9.69 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.49 GB, longest task 139 -> 128 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 686 -> 639 s, shuffle 1.16 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 371 -> 304 MB.

@@ -45,17 +45,23 @@ def mixed_windows(sequences: DataFrame, shards: int, seed: int, time_step: int =
     """Every window of every sequence, scaled by the sequence's bounds, with its place in one random order of all: ``shard, idx, series_id, pos, x, y``.
 
     Places are dealt out to the shards in turn, so their sizes differ by one at most. The order follows a hash of seed, series and position: windows are
-    numbered within ranges of that hash, and a running sum over the ranges' counts joins them.
+    numbered within ranges of that hash, and a running sum over the ranges' counts joins them. Only the windows' labels are numbered. Their values, a hundred times as
+    much, stay in the chunks that they are cut from until every window has its place.
     """
-    chunks = fitting.series_chunks(sequences, SEQUENCE, time_step)
-    labels = chunks.withColumn("pos", F.explode(F.sequence("first_label", "last_label")))
-    first = (F.col("pos") - time_step - F.col("start") + 1).cast("int")
-    scaled = F.col("values").cast("array<float>")
-    windows = labels.select("series_id", F.col("pos").alias("label"), F.slice(scaled, first, F.lit(time_step)).alias("x"), F.element_at(scaled, first + time_step).alias("y"))
-    windows = windows.withColumn("at", F.xxhash64(F.lit(seed), "series_id", "label"))
-    placed = series.positions(windows, [], ["at", "series_id", "label"], F.shiftright("at", 50), None)
+    cut = fitting.series_chunks(sequences, SEQUENCE, time_step).select("series_id", "start", F.col("values").cast("array<float>").alias("values"), "first_label", "last_label")
+    chunks = stored(cut.withColumn("chunk_id", F.monotonically_increasing_id()), "window-chunks")
+    labels = chunks.select("chunk_id", "series_id", F.explode(F.sequence("first_label", "last_label")).alias("label"))
+    labels = labels.withColumn("at", F.xxhash64(F.lit(seed), "series_id", "label"))
+    placed = series.positions(labels, [], ["at", "series_id", "label"], F.shiftright("at", 52), None)
+    places = placed.groupBy("chunk_id").agg(F.sort_array(F.collect_list(F.struct("label", "pos"))).alias("places"))
+    # Both sides have one row for each chunk, and the chunks' values take 4 bytes a window, so each task can hash its share of them.
+    # Neighbouring windows then leave together; as they share most values, they compress well.
+    held = places.join(chunks.select("chunk_id", "series_id", "start", "values").hint("shuffle_hash"), "chunk_id")
+    windows = held.select("series_id", "start", "values", F.inline("places"))
+    first = (F.col("label") - time_step - F.col("start") + 1).cast("int")
+    x, y = F.slice("values", first, F.lit(time_step)), F.element_at("values", first + time_step)
     shard, idx = (F.col("pos") % shards).cast("int"), F.floor(F.col("pos") / shards).cast("long")
-    return placed.select(shard.alias("shard"), idx.alias("idx"), "series_id", F.col("label").alias("pos"), "x", "y")
+    return windows.select(shard.alias("shard"), idx.alias("idx"), "series_id", F.col("label").alias("pos"), x.alias("x"), y.alias("y"))
 
 
 def window_shards(spark: SparkSession, root: str, folder: str | None = None, shards: int = 16, seed: int = 7) -> DataFrame:

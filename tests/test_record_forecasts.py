@@ -60,3 +60,12 @@ def test_window_shards(spark, tmp_path):
     order = lambda rows: [(rows[k].series_id, rows[k].pos) for k in sorted(rows)]
     assert order(shards("b")) == order(found) != order(shards("c", seed=8))
     assert [tuple(r)[:2] for r in spark.read.parquet(str(tmp_path / "a" / "quarantine")).collect()] == [(3, 6)]
+
+
+def test_windows_are_put_in_order_without_their_values(spark, monkeypatch):
+    numbered, positions = [], training_files.series.positions
+    monkeypatch.setattr(training_files.series, "positions", lambda rows, *a: numbered.append(dict(rows.dtypes)) or positions(rows, *a))
+    values = spark.range(300).selectExpr("id % 2 AS series_id", "'train' AS role", "id div 2 AS pos", "double(id) AS value", "150L AS n_values", "0D AS lo", "299D AS hi")
+    rows = training_files.mixed_windows(values, 4, 7).collect()
+    assert sorted((r.series_id, r.pos) for r in rows) == [(k, n) for k in range(2) for n in range(100, 150)]
+    assert [set(found.values()) for found in numbered] == [{"bigint"}]

@@ -13,7 +13,7 @@ revisions nor the report, whose repeated rows count once. Keep one checkpoint fo
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,21 +38,21 @@ def late_revisions(valid: DataFrame, earlier: DataFrame) -> DataFrame:
     """For each day of deliveries: rows, those that revise a bar, and those that revise one over a day old.
 
     All rows of a bar but its first are revisions, and the first is one too if ``earlier`` (bars of the micro-batches before) has the bar.
-    Rows are counted per bar and day before bars are compared, so a bar delivered any number of times costs one row a day.
+    So every row counts as a revision, less the first rows of new bars. Days are summed and first rows found before the shuffle,
+    so a bar delivered any number of times costs each task one row.
     """
     end = F.col("bin_ts") + F.make_dt_interval(F.lit(1), F.lit(0), F.lit(0), series.bin_seconds(F.col("bin_size")))
-    once = valid.select(*BAR, "ingested_at", "rec_id").distinct().withColumn("old", F.col("ingested_at") > end)
-    days = once.groupBy(*BAR, F.to_date("ingested_at").alias("batch_date")).agg(
-        F.count("*").alias("rows"), F.count_if("old").alias("old_rows"), F.min(F.struct("ingested_at", "old")).alias("first")
-    )
-    known = earlier.select(*BAR).distinct().withColumn("known", F.lit(True))
-    opens = F.row_number().over(Window.partitionBy(*BAR).orderBy("batch_date")) == 1
-    new = days.withColumn("opens", opens).join(known, BAR, "left").withColumn("new", F.col("opens") & F.col("known").isNull())
-    return new.groupBy("batch_date").agg(
-        F.sum("rows").alias("rows"),
-        F.sum(F.col("rows") - F.col("new").cast("long")).alias("revisions"),
-        F.sum(F.col("old_rows") - (F.col("new") & F.col("first.old")).cast("long")).alias("old_revisions"),
-    )
+    day, old = F.to_date("ingested_at").alias("batch_date"), (F.col("ingested_at") > end).cast("long")
+    once = valid.select(*BAR, "ingested_at", "rec_id").distinct()
+    rows = once.select(day, F.lit(1).alias("rows"), F.lit(1).alias("revisions"), old.alias("old_revisions"))
+
+    known = earlier.dropna(subset=BAR).select(*BAR, F.lit(None).cast("timestamp_ntz").alias("ingested_at"), F.lit(True).alias("known"))
+    bars = valid.select(*BAR, "ingested_at", F.lit(False).alias("known")).unionByName(known).groupBy(*BAR)
+    undated = F.bool_or(~F.col("known") & F.col("ingested_at").isNull())  # such a row comes first
+    firsts = bars.agg(F.when(~undated, F.min("ingested_at")).alias("ingested_at"), F.bool_or("known").alias("known"), F.bool_and("known").alias("absent"))
+    less = [F.when(F.col("known"), 0).otherwise(-n).alias(name) for name, n in (("revisions", F.lit(1)), ("old_revisions", old))]
+    new = firsts.where("not absent").select(day, F.lit(0).alias("rows"), *less)
+    return rows.unionByName(new).groupBy("batch_date").agg(*(F.sum(c).alias(c) for c in ("rows", "revisions", "old_revisions")))
 
 
 def _append(rows: DataFrame, path: str) -> None:

@@ -119,3 +119,18 @@ def test_a_micro_batch_is_read_once(spark, tmp_path):
     bar_stream.upsert_batch(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), ASSET_RETURNS), 0, table)
     assert read.value == 50
     assert bar_stream.read_bar_table(spark, table).count() == 7
+
+
+def test_late_report_of_incomplete_rows(spark, tmp_path):
+    src, table, ckpt = tmp_path / "in", tmp_path / "table", tmp_path / "ckpt"
+    src.mkdir()
+    # made up for the test: rows without an asset, a bar time or a delivery time
+    undated = bar(1, "ABC", "1d", 0, 10.0, 1) | {"ingested_at": None}
+    timeless = bar(2, "ABC", "1d", 0, 10.0, 1) | {"bin_ts": None}
+    nameless = [bar(n, None, "1d", 0, 10.0, 60 + n) for n in (3, 4)]
+    write(src, "a", [undated, undated, timeless, bar(5, "ABC", "1d", 0, 10.0, 80), *nameless])
+    run(spark, src, table, ckpt)
+    write(src, "b", [undated | {"rec_id": 6}, timeless | {"rec_id": 7}, bar(8, None, "1d", 0, 10.0, 90), bar(9, "XYZ", "1d", 0, 10.0, 90)])
+    run(spark, src, table, ckpt)
+    report = {r[0]: tuple(r)[1:] for r in bar_stream.read_late_report(spark, str(table)).collect()}
+    assert report == {None: (2, 1, 0), dt.date(2024, 3, 1): (2, 0, None), dt.date(2024, 3, 3): (2, 1, 1), dt.date(2024, 3, 4): (3, 1, 1)}
